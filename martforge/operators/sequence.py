@@ -13,11 +13,13 @@ buyer) holds a third of them.  :func:`running_aggregates` instead
 3. computes local running values inside each (range, key) group with an
    ordinary window, and freezes the result with a checkpoint so the range
    assignment stays fixed for the second pass and survives lost executors;
-4. totals each (range, key) group in place - a small table, at most one row per
-   range per key - and turns those totals into per-group offsets with a window
-   over the ranges of each key;
-5. joins the offsets back (broadcast in the global case: one row per range)
-   and combines them with the local values.
+4. totals each (range, key) group and turns those totals into offsets with a
+   window over the ranges of each key.  Only the first key of a range can
+   have rows in earlier ranges, so at most one offset row per range is
+   non-empty;
+5. broadcasts those offsets (bounded by the number of ranges) back onto the
+   frozen rows and combines them with the local values - the large side is
+   never shuffled again.
 
 Every measure is one of ``sum``, ``count``, ``max`` or ``min``; the frame is
 ``ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW``.  Aggregate equal sort
@@ -82,19 +84,23 @@ def running_aggregates(df: DataFrame, order_by: Sequence[Column | str],
 
     in_group = (Window.partitionBy(_RANGE, _KEY).orderBy(*sort_cols, F.col(_TIE).asc())
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.select("*", *[_LOCAL[kind](F.col(f"_in_{name}")).over(in_group).alias(f"_loc_{name}")
-                                 for name, (kind, _) in measures.items()])
+    local = ranged.select(*[F.col(c) for c in df.columns], _KEY, _RANGE,
+                          *[F.col(f"_in_{name}") for name in inputs],
+                          *[_LOCAL[kind](F.col(f"_in_{name}")).over(in_group).alias(f"_loc_{name}")
+                            for name, (kind, _) in measures.items()])
     checkpoint_dir(spark)
     local = local.checkpoint(eager=True)
 
     totals = local.groupBy(_RANGE, _KEY).agg(
         *[_LOCAL[kind](F.col(f"_in_{name}")).alias(f"_tot_{name}") for name, (kind, _) in measures.items()])
     earlier = Window.partitionBy(_KEY).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_RANGE, _KEY, *[_FOLD[kind](F.col(f"_tot_{name}")).over(earlier).alias(f"_off_{name}")
-                                            for name, (kind, _) in measures.items()])
-    if not partition_by:
-        # One row per range: bounded by the number of ranges, safe to broadcast.
-        offsets = F.broadcast(offsets)
+    offsets = totals.select(_RANGE, _KEY, F.count(F.lit(1)).over(earlier).alias("_earlier"),
+                            *[_FOLD[kind](F.col(f"_tot_{name}")).over(earlier).alias(f"_off_{name}")
+                              for name, (kind, _) in measures.items()])
+    # Ranges are contiguous in (key, order): only the first key of a range can
+    # have rows in earlier ranges, so at most one offset row per range remains
+    # - a bound that makes the broadcast safe however many keys there are.
+    offsets = F.broadcast(offsets.where(F.col("_earlier") > 0).drop("_earlier"))
     joined = local.join(offsets, [_RANGE, _KEY], "left")
     return joined.select(*[F.col(c) for c in df.columns],
                          *[_combine(kind, F.col(f"_loc_{name}"), F.col(f"_off_{name}")).alias(name)
