@@ -9,6 +9,8 @@ frozen as a session snapshot and released at the end.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.plans import buyer_profiles, product_growth, purchase_cycle, retention, value_tiers
@@ -21,8 +23,9 @@ STUDY_PREFIX = "dealer_study"
 
 
 def dealer_case_study(spark: SparkSession, root: str, base_year: int = 2020, next_year: int = 2021,
-                      overwrite: bool = True) -> dict[str, DataFrame]:
-    """Run the study on the tables in ``root``; returns every stored result by name."""
+                      overwrite: bool = True, parallel_writes: int = 4) -> dict[str, DataFrame]:
+    """Run the study on the tables in ``root``; returns every stored result by
+    name.  ``parallel_writes`` results are written at a time."""
     store = MartStore.for_source(spark, root)
     tables = DealerTables.load(spark, root)
     mart = store.write(mart_from_tables(tables), SALES_MART_TABLE, overwrite)
@@ -52,7 +55,12 @@ def dealer_case_study(spark: SparkSession, root: str, base_year: int = 2020, nex
         "model_growth_rank": product_growth.model_growth_rank(growths),
         "top_growth_models": product_growth.top_growth_models(growths),
     }
-    stored = {name: store.write(df, f"{STUDY_PREFIX}/{name}", overwrite) for name, df in results.items()}
+    # The results are independent jobs over the stored mart; submitting them
+    # from a few threads lets the scheduler run their stages side by side.
+    with ThreadPoolExecutor(max_workers=min(parallel_writes, len(results))) as pool:
+        futures = {name: pool.submit(store.write, df, f"{STUDY_PREFIX}/{name}", overwrite)
+                   for name, df in results.items()}
+        stored = {name: future.result() for name, future in futures.items()}
     store.release()
     return stored
 

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from martforge.functions.dates import in_years
 from martforge.plans.dealer_mart import mart_from_tables
+from martforge.session import checkpoint_dir
 from martforge.sources.tables import DealerTables
 
-FEATURES = ("age", "age_known", "is_man", "is_woman", "lines", "orders", "log_spend", "stores",
-            "models", "active_days", "recency_days", "tenure_days", "tenure_known")
+FEATURES = ("age", "age_known", "is_man", "is_woman", "lines", "orders", "log_spend", "active_days",
+            "recency_days", "tenure_days", "tenure_known")
 
 #: Ages outside this range are treated as unknown.
 PLAUSIBLE_AGE = (15, 100)
@@ -32,16 +33,23 @@ PLAUSIBLE_AGE = (15, 100)
 def buyer_features(members: DataFrame, mart: DataFrame, base_year: int = 2020,
                    next_year: int = 2021) -> DataFrame:
     """One row per buyer of ``base_year``: ``mem_no``, the features and
-    ``label`` (1 when the buyer bought in ``next_year``)."""
+    ``label`` (1 when the buyer bought in ``next_year``).
+
+    Purchase features and the label come from one aggregation per buyer over
+    the two years; the register is reduced to one profile per member number
+    (re-registrations merged) before it is joined.
+    """
     year_end = F.lit(dt.date(base_year, 12, 31))
-    base = mart.where(in_years(F.col("order_date"), base_year) & F.col("mem_no").isNotNull())
-    activity = base.groupBy("mem_no").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("order_no").alias("orders"),
-        F.sum("sales_amt").alias("_spend"), F.count_distinct("store_cd").alias("stores"),
-        F.count_distinct("model").alias("models"),
-        F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
-    again = (mart.where(in_years(F.col("order_date"), next_year) & F.col("mem_no").isNotNull())
-             .select("mem_no").distinct().withColumn("label", F.lit(1)))
+    in_base = in_years(F.col("order_date"), base_year)
+    both = in_years(F.col("order_date"), min(base_year, next_year), max(base_year, next_year))
+    activity = (mart.where(both & F.col("mem_no").isNotNull()).groupBy("mem_no").agg(
+        F.count(F.when(in_base, F.lit(1))).alias("lines"),
+        F.count_distinct(F.when(in_base, F.col("order_no"))).alias("orders"),
+        F.sum(F.when(in_base, F.col("sales_amt"))).alias("_spend"),
+        F.min(F.when(in_base, F.col("order_date"))).alias("_first"),
+        F.max(F.when(in_base, F.col("order_date"))).alias("_last"),
+        F.max(in_years(F.col("order_date"), next_year)).alias("_again"))
+        .where(F.col("lines") > 0))
     gender = F.lower(F.trim(F.col("gender")))
     plausible = F.col("age").between(*PLAUSIBLE_AGE)
     profile = members.groupBy("mem_no").agg(
@@ -49,7 +57,7 @@ def buyer_features(members: DataFrame, mart: DataFrame, base_year: int = 2020,
         F.max((gender == "man").cast("int")).alias("is_man"),
         F.max((gender == "woman").cast("int")).alias("is_woman"),
         F.min("join_date").alias("_joined"))
-    rows = activity.join(profile, "mem_no", "left").join(again, "mem_no", "left")
+    rows = activity.join(profile, "mem_no", "left")
     tenure = F.datediff(year_end, F.col("_joined"))
     return rows.select(
         "mem_no",
@@ -59,12 +67,11 @@ def buyer_features(members: DataFrame, mart: DataFrame, base_year: int = 2020,
         F.coalesce(F.col("is_woman"), F.lit(0)).cast("double").alias("is_woman"),
         F.col("lines").cast("double").alias("lines"), F.col("orders").cast("double").alias("orders"),
         F.log1p(F.greatest(F.coalesce(F.col("_spend").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("log_spend"),
-        F.col("stores").cast("double").alias("stores"), F.col("models").cast("double").alias("models"),
         F.datediff("_last", "_first").cast("double").alias("active_days"),
         F.datediff(year_end, F.col("_last")).cast("double").alias("recency_days"),
         F.coalesce(tenure, F.lit(0)).cast("double").alias("tenure_days"),
         tenure.isNotNull().cast("double").alias("tenure_known"),
-        F.coalesce(F.col("label"), F.lit(0)).cast("int").alias("label"))
+        F.coalesce(F.col("_again").cast("int"), F.lit(0)).alias("label"))
 
 
 def fit_propensity(features: DataFrame, reg_param: float = 0.01, max_iter: int = 100) -> PipelineModel:
@@ -88,8 +95,14 @@ def score_propensity(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def retention_propensity(members: DataFrame, mart: DataFrame, base_year: int = 2020,
                          next_year: int = 2021) -> DataFrame:
-    """Learn from every base-year buyer and score each of them."""
-    features = buyer_features(members, mart, base_year, next_year)
+    """Learn from every base-year buyer and score each of them.
+
+    The features are frozen with a checkpoint first: fitting passes over them
+    many times and scoring once more, and none of those passes repeats the
+    mart joins.
+    """
+    checkpoint_dir(members.sparkSession)
+    features = buyer_features(members, mart, base_year, next_year).checkpoint(eager=True)
     return score_propensity(fit_propensity(features), features)
 
 
