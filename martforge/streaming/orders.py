@@ -2,8 +2,8 @@
 
 The feed re-delivers rows (exact copies arrive near the original) and delivers
 some orders up to 90 days after later-dated ones.  Every job counts an order
-number once, survives restarts through its checkpoint (offsets, state and
-sink commits all live there) and is run here with an ``availableNow`` trigger:
+number once, however late it arrives (no watermark drops rows), and survives
+restarts through its checkpoint (offsets, state and sink commits all live there) and is run here with an ``availableNow`` trigger:
 it processes whatever the feed holds and stops, so a scheduler can run it
 repeatedly and each run resumes where the last one stopped.
 
@@ -28,8 +28,6 @@ from pyspark.sql.streaming import StreamingQuery
 from martforge.sources.storage import MartStore
 from martforge.sources.tables import SCHEMAS
 
-#: How late (by order date) a re-keyed order may arrive and still count.
-ALLOWED_LATENESS = "90 days"
 BATCH_COLUMN = "batch_id"
 
 
@@ -84,28 +82,24 @@ def member_spend_updates(stream: DataFrame) -> DataFrame:
             .agg(F.sum("sales_amt").alias("tot_amt"), F.count("order_no").alias("order_counts")))
 
 
-def daily_channel_updates(stream: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
+def daily_channel_updates(stream: DataFrame) -> DataFrame:
     """Distinct orders and spend per day and channel.
 
-    The order day is the event time.  With a watermark ``lateness`` behind the
-    latest day seen, both the dedup state and the daily totals of days that
-    can no longer change are dropped from state, so state stays bounded; an
-    order up to ``lateness`` late still updates its day.
+    No watermark: an order counts however late it arrives.  The state is the
+    set of order numbers already counted (as in :func:`dedup_orders`) plus one
+    running total per (day, channel), which the calendar bounds.
     """
-    timed = stream.where(F.col("order_date").isNotNull()).withColumn("_day", F.col("order_date").cast("timestamp"))
-    return (timed.withWatermark("_day", lateness).dropDuplicates(["order_no", "_day"])
-            .groupBy("_day", "channel_code")
-            .agg(F.count("order_no").alias("orders"), F.sum("sales_amt").alias("tot_amt"))
-            .select(F.to_date("_day").alias("order_date"), "channel_code", "orders", "tot_amt"))
+    return (stream.dropDuplicates(["order_no"]).where(F.col("order_date").isNotNull())
+            .groupBy("order_date", "channel_code")
+            .agg(F.count("order_no").alias("orders"), F.sum("sales_amt").alias("tot_amt")))
 
 
 def maintain_member_spend(stream: DataFrame, table_path: str, checkpoint: str) -> None:
     _upsert_batches(member_spend_updates(stream), table_path, checkpoint)
 
 
-def maintain_daily_channel_sales(stream: DataFrame, table_path: str, checkpoint: str,
-                                 lateness: str = ALLOWED_LATENESS) -> None:
-    _upsert_batches(daily_channel_updates(stream, lateness), table_path, checkpoint)
+def maintain_daily_channel_sales(stream: DataFrame, table_path: str, checkpoint: str) -> None:
+    _upsert_batches(daily_channel_updates(stream), table_path, checkpoint)
 
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
