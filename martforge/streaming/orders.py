@@ -3,9 +3,10 @@
 The feed re-delivers rows (exact copies arrive near the original) and delivers
 some orders up to 90 days after later-dated ones.  Every job counts an order
 number once, however late it arrives (no watermark drops rows), and survives
-restarts through its checkpoint (offsets, state and sink commits all live there) and is run here with an ``availableNow`` trigger:
-it processes whatever the feed holds and stops, so a scheduler can run it
-repeatedly and each run resumes where the last one stopped.
+restarts through its checkpoint (offsets, state and sink commits all live
+there).  Jobs run with an ``availableNow`` trigger: each run processes
+whatever the feed holds and stops, so a scheduler can run it repeatedly and
+each run resumes where the last one stopped.
 
 * :func:`dedup_orders` appends each order once to a Parquet table.  The set of
   order numbers already seen is streaming state, kept durable in the
