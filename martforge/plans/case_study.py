@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.plans import buyer_profiles, product_growth, purchase_cycle, retention, value_tiers
-from martforge.plans.dealer_mart import SALES_MART_TABLE, mart_from_tables
+from martforge.plans.dealer_mart import MART_CLUSTERING, SALES_MART_TABLE, mart_from_tables
 from martforge.sources.storage import MartStore
 from martforge.sources.tables import DealerTables
 
@@ -28,7 +28,7 @@ def dealer_case_study(spark: SparkSession, root: str, base_year: int = 2020, nex
     name.  ``parallel_writes`` results are written at a time."""
     store = MartStore.for_source(spark, root)
     tables = DealerTables.load(spark, root)
-    mart = store.write(mart_from_tables(tables), SALES_MART_TABLE, overwrite)
+    mart = store.write(mart_from_tables(tables), SALES_MART_TABLE, overwrite, cluster_by=MART_CLUSTERING)
 
     profile = buyer_profiles.with_age_band(mart)
     tiered = store.snapshot(

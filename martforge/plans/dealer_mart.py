@@ -32,6 +32,10 @@ MART_COLUMNS = ("order_no", "mem_no", "order_date", "store_cd", "store_addr", "g
 #: Name of the stored sales mart.
 SALES_MART_TABLE = "car_mart"
 
+#: The stored mart is sorted by order date within each file: most analyses
+#: read one or two years, and date-clustered row groups let the scan skip the rest.
+MART_CLUSTERING = ("order_date",)
+
 
 def sales_mart(orders: DataFrame, members: DataFrame, lines: DataFrame, stores: DataFrame,
                products: DataFrame, dimension_row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -80,7 +84,8 @@ def build_sales_mart(spark: SparkSession, root: str, overwrite: bool = False) ->
     """Build the sales mart from the tables in ``root`` and store it; returns
     the stored table.  Refuses to replace a stored mart unless ``overwrite``."""
     store = MartStore.for_source(spark, root)
-    return store.write(mart_from_tables(DealerTables.load(spark, root)), SALES_MART_TABLE, overwrite)
+    return store.write(mart_from_tables(DealerTables.load(spark, root)), SALES_MART_TABLE, overwrite,
+                       cluster_by=MART_CLUSTERING)
 
 
 def stored_sales_mart(spark: SparkSession, root: str) -> DataFrame:

@@ -41,16 +41,21 @@ class MartStore:
         fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(marker))
 
-    def write(self, df: DataFrame, name: str, overwrite: bool = False) -> DataFrame:
+    def write(self, df: DataFrame, name: str, overwrite: bool = False,
+              cluster_by: tuple[str, ...] = ()) -> DataFrame:
         """Store ``df`` as table ``name`` and return the stored table.
 
         Executors write their partitions in parallel; nothing passes through the
-        driver.  Raises :class:`MartExistsError` when the table exists and
-        ``overwrite`` is false.
+        driver.  ``cluster_by`` sorts each task's rows before writing (no
+        shuffle), so Parquet row-group statistics on those columns become
+        narrow and range filters skip most row groups.  Raises
+        :class:`MartExistsError` when the table exists and ``overwrite`` is false.
         """
         if not overwrite and self.exists(name):
             raise MartExistsError(
                 f"table {name!r} already exists at {self.path(name)}; pass overwrite=True to replace it")
+        if cluster_by:
+            df = df.sortWithinPartitions(*cluster_by)
         df.write.mode("overwrite" if overwrite else "errorifexists").parquet(self.path(name))
         return self.read(name)
 
