@@ -9,3 +9,5 @@ from martforge.sources.tables import (
     read_table,
 )
 from martforge.sources.storage import MartStore
+
+__all__ = ["DEALER_TABLES", "RETAIL_TABLES", "SCHEMAS", "DealerTables", "RetailTables", "read_table", "MartStore"]
