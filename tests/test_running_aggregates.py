@@ -20,7 +20,7 @@ def brute_force(rows, partitioned):
     groups = pdf.groupby(pdf["k"].astype("object").where(pdf["k"].notna(), "null"), dropna=False) \
         if partitioned else [(None, pdf)]
     for _, g in groups:
-        g = g.assign(_o=g["o"].fillna(-10**9)).sort_values(["_o", "_idx"])
+        g = g.assign(_o=g["o"].astype("float64").fillna(-1e9)).sort_values(["_o", "_idx"])
         seen = []
         for _, r in g.iterrows():
             seen.append(r["v"])
