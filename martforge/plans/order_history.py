@@ -1,22 +1,23 @@
 """Order histories: positions, ranks and running purchase statistics in date
 order, per buyer and over the whole order table.
 
-All of them run on :func:`martforge.operators.sequence.running_aggregates`,
+Row numbers run on :func:`martforge.operators.sequence.position_in_order`,
 which range-partitions the rows instead of sending a whole table (or the
-walk-in card's whole history) to one task.  Ties on the order date share a
-rank; ``rank`` and ``dense_rank`` and the running statistics, which are
-defined per date, are computed over one row per (buyer, date) and joined back.
+walk-in card's whole history) to one task.  Ranks and the running
+statistics are defined per date (same-day orders share them), so they are
+computed over one row per (buyer, day) - at most one row per calendar day per
+buyer, a size no order volume can grow - and joined back to the orders.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.money import ratio
-from martforge.operators.sequence import position_in_order, running_aggregates
+from martforge.operators.sequence import position_in_order
 from martforge.sources.tables import read_table
 
 
@@ -38,12 +39,17 @@ def _attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], columns: S
 
 def _date_ranks(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Per (partition, date): ``rnk`` (1 + rows on earlier dates) and
-    ``dense_rnk`` (1 + earlier distinct dates)."""
+    ``dense_rnk`` (1 + earlier distinct dates).
+
+    Rows are first counted per (partition, date).  A partition of that table
+    holds at most one row per calendar day however many orders its buyer has,
+    so an ordinary window over it stays small even for the walk-in card.
+    """
     per_date = rows.groupBy(*partition_by, "order_date").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = running_aggregates(per_date, _by_date(), {"_through": ("sum", F.col("_n")),
-                                                     "dense_rnk": ("count", F.lit(1))}, partition_by)
-    return ranked.select(*partition_by, "order_date", (F.col("_through") - F.col("_n") + 1).alias("rnk"),
-                         "dense_rnk")
+    by_date = Window.partitionBy(*partition_by).orderBy(*_by_date())
+    through = F.sum("_n").over(by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return per_date.select(*partition_by, "order_date", (through - F.col("_n") + 1).alias("rnk"),
+                           F.row_number().over(by_date).alias("dense_rnk"))
 
 
 def order_number_gaps(orders: DataFrame) -> DataFrame:
@@ -78,13 +84,21 @@ def member_order_ranks(orders: DataFrame) -> DataFrame:
 def member_running_stats(orders: DataFrame) -> DataFrame:
     """Each order row with its buyer's running count, sum, mean, maximum and
     minimum of amounts over every order dated on or before its date (orders of
-    the same day, and all undated orders, share one value)."""
+    the same day, and all undated orders, share one value).
+
+    Amounts are first reduced to one row per (buyer, day), which bounds each
+    buyer's window by the number of calendar days; the running values are
+    then joined back to the order rows.
+    """
     per_day = orders.groupBy("mem_no", "order_date").agg(
         F.count("sales_amt").alias("_count"), F.sum("sales_amt").alias("_sum"),
         F.max("sales_amt").alias("_max"), F.min("sales_amt").alias("_min"))
-    running = running_aggregates(per_day, _by_date(), {
-        "running_count": ("sum", F.col("_count")), "running_sum": ("sum", F.col("_sum")),
-        "running_max": ("max", F.col("_max")), "running_min": ("min", F.col("_min"))}, ["mem_no"])
+    upto = (Window.partitionBy("mem_no").orderBy(*_by_date())
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = per_day.select(
+        "mem_no", "order_date", F.sum("_count").over(upto).alias("running_count"),
+        F.sum("_sum").over(upto).alias("running_sum"), F.max("_max").over(upto).alias("running_max"),
+        F.min("_min").over(upto).alias("running_min"))
     stats = ["running_count", "running_sum", "running_max", "running_min"]
     joined = _attach(orders.select("mem_no", "order_no", "order_date", "sales_amt"), running,
                      ["mem_no", "order_date"], stats)
