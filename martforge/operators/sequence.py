@@ -11,8 +11,9 @@ buyer) holds a third of them.  :func:`running_aggregates` instead
 2. range-partitions on (key, order, tie-breaker): Spark samples the sort keys
    and cuts ranges of equal size, splitting hot keys across tasks;
 3. computes local running values inside each (range, key) group with an
-   ordinary window, and freezes the result with a checkpoint so the range
-   assignment stays fixed for the second pass and survives lost executors;
+   ordinary window, and freezes the result (a Parquet table in the checkpoint
+   folder) so the range assignment stays fixed for the second pass and
+   survives lost executors;
 4. totals each (range, key) group and turns those totals into offsets with a
    window over the ranges of each key.  Only the first key of a range can
    have rows in earlier ranges, so at most one offset row per range is
@@ -33,7 +34,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.session import checkpoint_dir
+from martforge.sources.storage import freeze
 
 _KEY = "_seq_key"
 _TIE = "_seq_tie"
@@ -88,8 +89,7 @@ def running_aggregates(df: DataFrame, order_by: Sequence[Column | str],
                           *[F.col(f"_in_{name}") for name in inputs],
                           *[_LOCAL[kind](F.col(f"_in_{name}")).over(in_group).alias(f"_loc_{name}")
                             for name, (kind, _) in measures.items()])
-    checkpoint_dir(spark)
-    local = local.checkpoint(eager=True)
+    local = freeze(local, "running")
 
     totals = local.groupBy(_RANGE, _KEY).agg(
         *[_LOCAL[kind](F.col(f"_in_{name}")).alias(f"_tot_{name}") for name, (kind, _) in measures.items()])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.dates import in_years
 from martforge.plans.dealer_mart import mart_from_tables
-from martforge.session import checkpoint_dir
+from martforge.sources.storage import freeze
 from martforge.sources.tables import DealerTables
 
 FEATURES = ("age", "age_known", "is_man", "is_woman", "lines", "orders", "log_spend", "active_days",
@@ -97,12 +97,10 @@ def retention_propensity(members: DataFrame, mart: DataFrame, base_year: int = 2
                          next_year: int = 2021) -> DataFrame:
     """Learn from every base-year buyer and score each of them.
 
-    The features are frozen with a checkpoint first: fitting passes over them
-    many times and scoring once more, and none of those passes repeats the
-    mart joins.
+    The features are frozen first: fitting passes over them many times and
+    scoring once more, and none of those passes repeats the mart joins.
     """
-    checkpoint_dir(members.sparkSession)
-    features = buyer_features(members, mart, base_year, next_year).checkpoint(eager=True)
+    features = freeze(buyer_features(members, mart, base_year, next_year), "buyer_features")
     return score_propensity(fit_propensity(features), features)
 
 

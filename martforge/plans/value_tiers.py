@@ -53,23 +53,19 @@ def tier_share(summary: DataFrame) -> DataFrame:
     """Tier rows plus a total row (``segmentation`` NULL), with each row's share
     of customers and revenue as doubles computed from exact sums.
 
-    The summary holds one row per tier, so the totals are a window over a
-    handful of rows.
+    One rollup over the summary gives the tier rows and the total together;
+    the total then reaches every row through a window over those few rows.
     """
+    rolled = summary.rollup("segmentation").agg(
+        F.grouping_id().alias("_level"), F.sum("tot_mem").cast("bigint").alias("tot_mem"),
+        F.sum("tot_amt").cast("decimal(38,2)").alias("tot_amt"))
     everything = Window.partitionBy()
-    tiers = summary.select(
-        "segmentation", "tot_mem", "tot_amt",
-        F.sum("tot_mem").over(everything).alias("_all_mem"),
-        F.sum("tot_amt").over(everything).alias("_all_amt"))
-    total = summary.agg(F.lit(None).cast("string").alias("segmentation"),
-                        F.sum("tot_mem").alias("tot_mem"),
-                        F.sum("tot_amt").cast("decimal(38,2)").alias("tot_amt"))
-    total = total.select("*", F.col("tot_mem").alias("_all_mem"), F.col("tot_amt").alias("_all_amt"))
-    return tiers.unionByName(total).select(
-        "segmentation", F.col("tot_mem").cast("bigint").alias("tot_mem"),
-        F.col("tot_amt").cast("decimal(38,2)").alias("tot_amt"),
-        ratio(F.col("tot_mem"), F.col("_all_mem")).alias("mem_share"),
-        ratio(F.col("tot_amt"), F.col("_all_amt")).alias("amt_share"))
+    all_mem = F.max(F.when(F.col("_level") == 1, F.col("tot_mem"))).over(everything)
+    all_amt = F.max(F.when(F.col("_level") == 1, F.col("tot_amt"))).over(everything)
+    return rolled.select(
+        F.when(F.col("_level") == 0, F.col("segmentation")).alias("segmentation"), "tot_mem", "tot_amt",
+        ratio(F.col("tot_mem"), all_mem).alias("mem_share"),
+        ratio(F.col("tot_amt"), all_amt).alias("amt_share"))
 
 
 def tier_migration(members: DataFrame, mart: DataFrame, base_year: int = 2020,

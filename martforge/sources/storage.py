@@ -9,11 +9,27 @@ asked for, as a stored mart is an artefact other jobs reconcile against.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.session import checkpoint_dir, source_namespace, store_root
 
 
+def freeze(df: DataFrame, label: str = "frozen") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the session's checkpoint folder
+    and return the table read back.
+
+    This cuts the lineage like ``checkpoint()`` - later passes read the same
+    rows, never recompute them, and survive lost executors - but stores them
+    columnar and compressed instead of as serialized rows.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/martforge-frozen/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 class MartExistsError(RuntimeError):
     """Raised when a stored table exists and ``overwrite`` was not asked for."""
 
@@ -65,12 +81,11 @@ class MartStore:
     def snapshot(self, df: DataFrame, name: str) -> DataFrame:
         """Freeze ``df`` for reuse within this session under the view ``name``.
 
-        The result is checkpointed to the session's shared checkpoint folder,
-        which cuts its lineage: later readers neither recompute it nor lose it
-        when an executor goes away.
+        The result is frozen in the session's shared checkpoint folder (see
+        :func:`freeze`), which cuts its lineage: later readers neither
+        recompute it nor lose it when an executor goes away.
         """
-        checkpoint_dir(self.spark)
-        frozen = df.checkpoint(eager=True)
+        frozen = freeze(df, name)
         frozen.createOrReplaceTempView(name)
         self._snapshots[name] = frozen
         return frozen
