@@ -12,9 +12,8 @@ from martforge.functions.dates import in_years
 from martforge.plans.dealer_mart import PROFILE_CTE_SQL, order_buyers
 from martforge.sources.tables import DealerTables
 
-#: Relative standard deviation asked of the approximate distinct counts; the
-#: estimates then stay well within 5% of the exact counts.
-APPROX_RSD = 0.01
+#: log2 of the HyperLogLog sketch buckets (relative standard error near 0.8%).
+SKETCH_LG_K = 14
 
 
 def with_age_band(rows: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def buyer_profile_by_year(profile: DataFrame, base_year: int = 2020, next_year:
 
 
 def approx_buyer_profile_by_year(profile: DataFrame, base_year: int = 2020, next_year: int = 2021,
-                                 rsd: float = APPROX_RSD) -> DataFrame:
+                                 lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct buyers per gender and age band in two years.
 
     HyperLogLog sketches merge map-side, so this is one pass and one small
@@ -59,7 +58,8 @@ def approx_buyer_profile_by_year(profile: DataFrame, base_year: int = 2020, next
     estimates exactly 0.
     """
     def estimate(year: int) -> F.Column:
-        return F.approx_count_distinct(F.when(in_years(F.col("order_date"), year), F.col("mem_no")), rsd)
+        buyer = F.when(in_years(F.col("order_date"), year), F.col("mem_no"))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(buyer, lg_k))
     return (profile.groupBy("gender", "ageband")
             .agg(estimate(base_year).cast("double").alias("buyers_base"),
                  estimate(next_year).cast("double").alias("buyers_next")))

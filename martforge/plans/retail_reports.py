@@ -17,7 +17,9 @@ from martforge.functions.bands import age_segment
 from martforge.functions.text import equals_ignoring_case
 from martforge.sources.tables import read_table
 
-APPROX_RSD = 0.01
+#: log2 of the HyperLogLog sketch buckets: 2**14 buckets give a relative
+#: standard error near 0.8%, so estimates stay well within 5% of exact counts.
+SKETCH_LG_K = 14
 
 
 def _member_totals(orders: DataFrame) -> DataFrame:
@@ -90,13 +92,22 @@ def yearly_buyer_counts(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_rows"))
 
 
-def approx_yearly_buyers(orders: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct buyers and orders per dated year, from mergeable
-    HyperLogLog sketches: one pass, no shuffle of the raw keys."""
+def distinct_estimate(col: str, lg_k: int = SKETCH_LG_K) -> F.Column:
+    """Estimated number of distinct non-NULL values of ``col`` in a group.
+
+    A DataSketches HyperLogLog sketch is built per task and merged, so no raw
+    key is shuffled; small groups stay in the sketch's compact exact-ish form.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
+
+
+def approx_yearly_buyers(orders: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct buyers and orders per dated year: one pass, no
+    shuffle of the raw keys."""
     return (orders.where(F.col("order_date").isNotNull())
             .groupBy(F.year("order_date").alias("order_year"))
-            .agg(F.approx_count_distinct("mem_no", rsd).cast("double").alias("buyers_estimate"),
-                 F.approx_count_distinct("order_no", rsd).cast("double").alias("orders_estimate")))
+            .agg(distinct_estimate("mem_no", lg_k).alias("buyers_estimate"),
+                 distinct_estimate("order_no", lg_k).alias("orders_estimate")))
 
 
 def yearly_channel_rollup(orders: DataFrame) -> DataFrame:
