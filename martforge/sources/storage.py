@@ -4,11 +4,13 @@ snapshots that freeze an intermediate result for reuse.
 A :class:`MartStore` is a folder of Parquet tables on shared storage, one
 folder per source database so that marts built from different inputs never
 mix.  Writing refuses to replace an existing table unless ``overwrite`` is
-asked for, as a stored mart is an artefact other jobs reconcile against.
+asked for, as a stored mart is an artefact other jobs reconcile against; a
+replacement is written as a new version and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +37,14 @@ class MartExistsError(RuntimeError):
 
 
 class MartStore:
-    """A folder of stored tables derived from one source database."""
+    """A folder of stored tables derived from one source database.
+
+    Each write of a table goes to a new version folder named by its write time;
+    readers see the newest completely written version.  Replacing a table
+    therefore never deletes the previous build: a reader in flight keeps
+    reading the version it started with, and old builds can be expired by
+    whatever retention policy the storage has.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -50,16 +59,31 @@ class MartStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
-        """True when ``name`` was completely written (its ``_SUCCESS`` marker exists)."""
+    def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        marker = jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS")
-        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(marker))
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path, hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def versions(self, name: str) -> list[str]:
+        """Completely written versions of ``name`` (``_SUCCESS`` present), oldest first."""
+        folder, fs = self._fs_path(self.path(name))
+        if not fs.exists(folder):
+            return []
+        found = []
+        for status in fs.listStatus(folder):
+            child = status.getPath()
+            if status.isDirectory() and child.getName().startswith("v") and \
+                    fs.exists(self._fs_path(child.toString() + "/_SUCCESS")[0]):
+                found.append(child.toString())
+        return sorted(found, key=lambda p: p.rsplit("/", 1)[-1])
+
+    def exists(self, name: str) -> bool:
+        """True when ``name`` has a completely written version."""
+        return bool(self.versions(name))
 
     def write(self, df: DataFrame, name: str, overwrite: bool = False,
               cluster_by: tuple[str, ...] = ()) -> DataFrame:
-        """Store ``df`` as table ``name`` and return the stored table.
+        """Store ``df`` as a new version of table ``name`` and return it.
 
         Executors write their partitions in parallel; nothing passes through the
         driver.  ``cluster_by`` sorts each task's rows before writing (no
@@ -72,11 +96,16 @@ class MartStore:
                 f"table {name!r} already exists at {self.path(name)}; pass overwrite=True to replace it")
         if cluster_by:
             df = df.sortWithinPartitions(*cluster_by)
-        df.write.mode("overwrite" if overwrite else "errorifexists").parquet(self.path(name))
-        return self.read(name)
+        version = f"{self.path(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(version)
+        return self.spark.read.parquet(version)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The newest complete version of table ``name``."""
+        versions = self.versions(name)
+        if not versions:
+            raise FileNotFoundError(f"no stored table {name!r} under {self.root}")
+        return self.spark.read.parquet(versions[-1])
 
     def snapshot(self, df: DataFrame, name: str) -> DataFrame:
         """Freeze ``df`` for reuse within this session under the view ``name``.

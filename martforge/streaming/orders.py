@@ -12,10 +12,11 @@ each run resumes where the last one stopped.
   order numbers already seen is streaming state, kept durable in the
   checkpoint; no watermark drops late rows.
 * :func:`maintain_member_spend` and :func:`maintain_daily_channel_sales` keep
-  aggregates current.  Each micro-batch writes the new values of the keys it
-  changed into its own batch folder (rewritten as a whole if the batch is
-  replayed, so a replay never double counts); the current table is the latest
-  row per key, see :func:`current_rows`.
+  aggregates current.  Each micro-batch appends the new values of the keys it
+  changed to its own batch folder.  A replayed batch carries the same values
+  (the state is restored from the last committed version), so appending it
+  again cannot change the current table: the latest row per key, see
+  :func:`current_rows`.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def dedup_orders(stream: DataFrame, table_path: str, checkpoint: str) -> None:
 def _upsert_batches(updates: DataFrame, table_path: str, checkpoint: str) -> None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn(BATCH_COLUMN, F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{table_path}/{BATCH_COLUMN}={batch_id}"))
+         .write.mode("append").parquet(f"{table_path}/{BATCH_COLUMN}={batch_id}"))
     query = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query)
