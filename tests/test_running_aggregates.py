@@ -2,7 +2,7 @@
 small generated tables full of ties, NULL keys and one hot key."""
 
 import pandas as pd
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -30,7 +30,7 @@ def brute_force(rows, partitioned):
     return results
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None)
 @given(rows=st.lists(ROW, min_size=0, max_size=60), partitioned=st.booleans(), buckets=st.integers(1, 5))
 def test_running_aggregates_match_brute_force(spark, rows, partitioned, buckets):
     rows = [(0 if i % 3 == 0 else k, o, v) for i, (k, o, v) in enumerate(rows)]  # make key 0 hot
