@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martforge.sources.storage import MartStore
-from martforge.sources.tables import SCHEMAS
+from martforge.sources.tables import SCHEMAS, table_path
 
 BATCH_COLUMN = "batch_id"
 
@@ -105,8 +105,14 @@ def maintain_daily_channel_sales(stream: DataFrame, table_path: str, checkpoint:
 
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
-    """The order feed of a folder of source tables: its ``shop_orders`` files."""
-    return order_stream(spark, root, file_glob="shop_orders.parquet")
+    """The order feed of a folder of source tables: the files of its
+    ``shop_orders`` table, which may be a folder of files or a single file."""
+    table = table_path(root, "shop_orders")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isDirectory(path):
+        return order_stream(spark, table)
+    return order_stream(spark, root, file_glob=path.getName())
 
 
 def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
