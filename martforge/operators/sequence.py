@@ -25,6 +25,9 @@ buyer) holds a third of them.  :func:`running_aggregates` instead
 Every measure is one of ``sum``, ``count``, ``max`` or ``min``; the frame is
 ``ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW``.  Aggregate equal sort
 keys first to get ``RANGE`` (peer) semantics.
+
+:func:`position_in_order` over a whole table needs no window at all: each
+range is sorted in place and numbered, so it costs a single shuffle.
 """
 
 from __future__ import annotations
@@ -111,4 +114,33 @@ def position_in_order(df: DataFrame, order_by: Sequence[Column | str], name: str
                       partition_by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order_by`` order,
     over the whole table or within each ``partition_by`` key."""
-    return running_aggregates(df, order_by, {name: ("count", F.lit(1))}, partition_by, buckets)
+    if partition_by:
+        return running_aggregates(df, order_by, {name: ("count", F.lit(1))}, partition_by, buckets)
+    return _table_position(df, order_by, name, buckets)
+
+
+def _table_position(df: DataFrame, order_by: Sequence[Column | str], name: str,
+                    buckets: int | None) -> DataFrame:
+    """Whole-table positions with a single shuffle.
+
+    After range partitioning, each range is sorted in place and every row
+    takes its index within the range from ``monotonically_increasing_id``,
+    which numbers a partition's rows consecutively in output order.  The
+    frozen result then needs only one offset per range - the rows of all
+    earlier ranges - a table bounded by the number of ranges and broadcast.
+    """
+    spark = df.sparkSession
+    n_ranges = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [_sort_column(c) for c in order_by] + [F.col(_TIE).asc()]
+    tagged = df.select("*", F.monotonically_increasing_id().alias(_TIE))
+    ranged = (tagged.repartitionByRange(n_ranges, *sort_cols).sortWithinPartitions(*sort_cols)
+              .select(*[F.col(c) for c in df.columns], F.spark_partition_id().alias(_RANGE),
+                      F.monotonically_increasing_id().alias("_seq_index")))
+    frozen = freeze(ranged, "position")
+    starts = frozen.groupBy(_RANGE).agg(F.min("_seq_index").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    starts = starts.select(_RANGE, "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    # One row per range: bounded by the number of ranges, safe to broadcast.
+    joined = frozen.join(F.broadcast(starts), _RANGE)
+    return joined.select(*[F.col(c) for c in df.columns],
+                         (F.col("_seq_index") - F.col("_first") + F.col("_before") + 1).alias(name))

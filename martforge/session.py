@@ -21,7 +21,8 @@ def build_session(master: str | None = None, app_name: str = "martforge",
     join into a broadcast once the measured side is small, splits skewed join
     partitions (the walk-in card and fleet buyers are hot keys) and coalesces
     small shuffle partitions.  The state store for streaming jobs is RocksDB so
-    that dedup state for every order number can outgrow executor memory.
+    that dedup state for every order number can outgrow executor memory; its
+changelog checkpointing commits only the changes of each micro-batch.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,6 +35,7 @@ def build_session(master: str | None = None, app_name: str = "martforge",
         "spark.ui.enabled": "false",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -35,6 +35,11 @@ def test_dimensions_are_broadcast(spark):
     assert "BroadcastExchange" in text
 
 
-def test_whole_table_order_is_range_partitioned(spark):
-    df = order_history.run_order_number_gaps(spark, data_dir("sf0.001"))
-    assert "SinglePartition" not in plan(df)
+@pytest.mark.parametrize("job", [order_history.run_order_number_gaps, order_history.run_global_order_ranks,
+                                 order_history.run_member_order_ranks])
+def test_whole_table_order_never_gathers_raw_rows(spark, job):
+    """Only aggregated rows (one per range or per date) may meet in one partition."""
+    lines = plan(job(spark, data_dir("sf0.001"))).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            assert "HashAggregate" in lines[i + 1], "\n".join(lines[i:i + 3])
