@@ -4,9 +4,10 @@ The feed re-delivers rows (exact copies arrive near the original) and delivers
 some orders up to 90 days after later-dated ones.  Every job counts an order
 number once, however late it arrives (no watermark drops rows), and survives
 restarts through its checkpoint (offsets, state and sink commits all live
-there).  Jobs run with an ``availableNow`` trigger: each run processes
+there).  By default a job runs with an ``availableNow`` trigger: it processes
 whatever the feed holds and stops, so a scheduler can run it repeatedly and
-each run resumes where the last one stopped.
+each run resumes where the last one stopped; pass ``every`` to keep it running
+with a micro-batch at that interval instead.
 
 * :func:`dedup_orders` appends each order once to a Parquet table.  The set of
   order numbers already seen is streaming state, kept durable in the
@@ -45,28 +46,36 @@ def order_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     return reader.parquet(folder)
 
 
-def _run(query: StreamingQuery) -> None:
+def _start(writer, every: str | None) -> StreamingQuery | None:
+    """Start the query.  With ``every`` unset, process what the feed holds now,
+    wait, and return nothing; otherwise run a micro-batch every ``every`` (for
+    example ``"5 minutes"``) and return the running query."""
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return None
 
 
-def dedup_orders(stream: DataFrame, table_path: str, checkpoint: str) -> None:
+def dedup_orders(stream: DataFrame, table_path: str, checkpoint: str,
+                 every: str | None = None) -> StreamingQuery | None:
     """Append every order number once to the Parquet table at ``table_path``."""
-    query = (stream.dropDuplicates(["order_no"])
-             .writeStream.format("parquet").outputMode("append")
-             .option("path", table_path).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    _run(query)
+    writer = (stream.dropDuplicates(["order_no"])
+              .writeStream.format("parquet").outputMode("append")
+              .option("path", table_path).option("checkpointLocation", checkpoint))
+    return _start(writer, every)
 
 
-def _upsert_batches(updates: DataFrame, table_path: str, checkpoint: str) -> None:
+def _upsert_batches(updates: DataFrame, table_path: str, checkpoint: str,
+                    every: str | None) -> StreamingQuery | None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn(BATCH_COLUMN, F.lit(batch_id))
          .write.mode("append").parquet(f"{table_path}/{BATCH_COLUMN}={batch_id}"))
-    query = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+    writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
+    return _start(writer, every)
 
 
 def current_rows(spark: SparkSession, table_path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -96,12 +105,14 @@ def daily_channel_updates(stream: DataFrame) -> DataFrame:
             .agg(F.count("order_no").alias("orders"), F.sum("sales_amt").alias("tot_amt")))
 
 
-def maintain_member_spend(stream: DataFrame, table_path: str, checkpoint: str) -> None:
-    _upsert_batches(member_spend_updates(stream), table_path, checkpoint)
+def maintain_member_spend(stream: DataFrame, table_path: str, checkpoint: str,
+                          every: str | None = None) -> StreamingQuery | None:
+    return _upsert_batches(member_spend_updates(stream), table_path, checkpoint, every)
 
 
-def maintain_daily_channel_sales(stream: DataFrame, table_path: str, checkpoint: str) -> None:
-    _upsert_batches(daily_channel_updates(stream), table_path, checkpoint)
+def maintain_daily_channel_sales(stream: DataFrame, table_path: str, checkpoint: str,
+                                 every: str | None = None) -> StreamingQuery | None:
+    return _upsert_batches(daily_channel_updates(stream), table_path, checkpoint, every)
 
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
