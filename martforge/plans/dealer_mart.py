@@ -8,9 +8,10 @@ the sources say and the checks in :mod:`martforge.plans.data_quality` measure
 it.  Lines naming no order do not appear.
 
 Join order matters at scale: the store and product tables are bounded
-dimensions and are broadcast (behind a row-count check), so only two shuffles
-touch the large tables - orders with customers on ``mem_no`` and the result
-with lines on ``order_no``.  Distinct-buyer analyses need neither lines nor
+dimensions and are broadcast (behind a row-count check) after the two
+shuffles that touch the large tables - orders with their lines on
+``order_no``, then the still narrow result with customers on ``mem_no`` - so
+no shuffle carries product, store or address text it does not need.  Distinct-buyer analyses need neither lines nor
 products, since those joins only repeat rows; :func:`order_buyers` gives them
 the same (order, buyer) facts without the two largest joins.
 """
@@ -48,10 +49,10 @@ def sales_mart(orders: DataFrame, members: DataFrame, lines: DataFrame, stores:
                                   dimension_row_limit)
     buyers = members.select("mem_no", "gender", "age", "addr", "join_date")
     flat = (orders.select("order_no", "mem_no", "order_date", "store_cd")
-            .join(store_dim, "store_cd", "left")
-            .join(buyers, "mem_no", "left")
             .join(lines.select("order_no", "prod_cd", "quantity"), "order_no", "left")
-            .join(product_dim, "prod_cd", "left"))
+            .join(buyers, "mem_no", "left")
+            .join(product_dim, "prod_cd", "left")
+            .join(store_dim, "store_cd", "left"))
     return flat.select(*[c for c in MART_COLUMNS if c != "sales_amt"],
                        (F.col("price") * F.col("quantity")).alias("sales_amt"))
 
