@@ -69,3 +69,10 @@ def test_daily_channel_sales_include_late_orders(spark, scratch):
                 .agg(F.count("order_no").alias("orders"), F.sum("sales_amt").alias("tot_amt")))
     extra, missing = diff(rows(current), rows(expected))
     assert not extra and not missing
+
+
+def test_registered_job_rerun_adds_nothing(spark):
+    root = data_dir("odd")
+    first = streams.run_streaming_order_dedup(spark, root).count()
+    again = streams.run_streaming_order_dedup(spark, root)
+    assert again.count() == first == again.select("order_no").distinct().count()
