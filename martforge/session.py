@@ -22,7 +22,9 @@ def build_session(master: str | None = None, app_name: str = "martforge",
     partitions (the walk-in card and fleet buyers are hot keys) and coalesces
     small shuffle partitions.  The state store for streaming jobs is RocksDB so
     that dedup state for every order number can outgrow executor memory; its
-changelog checkpointing commits only the changes of each micro-batch.
+changelog checkpointing commits only the changes of each micro-batch, and
+not tracking the total row count saves a lookup per write (the state
+metrics then omit that total).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -36,6 +38,7 @@ changelog checkpointing commits only the changes of each micro-batch.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
