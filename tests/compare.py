@@ -34,7 +34,7 @@ def _norm(value):
             return "nan"
         return float(f"{value:.9g}")
     if isinstance(value, decimal.Decimal):
-        return decimal.Decimal(value).normalize() if value == value.to_integral() else value.normalize()
+        return value.normalize()
     if isinstance(value, dt.datetime):
         return value.date() if value.time() == dt.time() else value
     return value
