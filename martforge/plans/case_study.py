@@ -37,7 +37,7 @@ def dealer_case_study(spark: SparkSession, root: str, base_year: int = 2020, nex
     flags = retention.retention_flags(mart, base_year, next_year)
     by_year = product_growth.product_sales_by_year(mart, base_year, next_year)
     growths = product_growth.model_growth(by_year)
-    summary = value_tiers.tier_summary(tiered)
+    summary = value_tiers.tier_summary(tiered, ordered=False)
 
     results = {
         "buyer_profile_by_gender": buyer_profiles.buyer_profile(profile, ["gender"]),

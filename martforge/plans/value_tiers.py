@@ -42,11 +42,13 @@ def assign_tiers(members: DataFrame, base: DataFrame, tiers=VALUE_TIERS) -> Data
             .withColumn("segmentation", value_tier(F.col("tot_amt"), F.col("tot_fr"), tiers)))
 
 
-def tier_summary(tiered: DataFrame) -> DataFrame:
-    """Customers (register rows) and revenue per tier, in tier order."""
-    return (tiered.groupBy("segmentation")
-            .agg(F.count("mem_no").alias("tot_mem"), F.sum("tot_amt").cast("decimal(38,2)").alias("tot_amt"))
-            .orderBy("segmentation"))
+def tier_summary(tiered: DataFrame, ordered: bool = True) -> DataFrame:
+    """Customers (register rows) and revenue per tier, in tier order (pass
+    ``ordered=False`` when the rows feed another aggregation and the sort
+    would only cost a shuffle)."""
+    summary = tiered.groupBy("segmentation").agg(
+        F.count("mem_no").alias("tot_mem"), F.sum("tot_amt").cast("decimal(38,2)").alias("tot_amt"))
+    return summary.orderBy("segmentation") if ordered else summary
 
 
 def tier_share(summary: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ def run_value_tier_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_value_tier_share(spark: SparkSession, root: str) -> DataFrame:
-    return tier_share(tier_summary(_tiered(spark, root)))
+    return tier_share(tier_summary(_tiered(spark, root), ordered=False))
 
 
 def run_value_tier_migration(spark: SparkSession, root: str) -> DataFrame:
