@@ -70,3 +70,26 @@ def value_tier(amount: Column, frequency: Column, tiers=VALUE_TIERS,
             cond = cond & (frequency >= min_freq)
         branches.append((cond, label))
     return _first_match(branches, otherwise)
+
+
+def value_tier_sql(amount: str, frequency: str, tiers=VALUE_TIERS, otherwise: str = VALUE_TIER_OTHER) -> str:
+    """The value-tier rule as a SQL ``CASE`` expression over two SQL operands."""
+    branches = []
+    for label, min_amount, min_freq in tiers:
+        tests = ([f"{amount} >= {min_amount}"] if min_amount is not None else []) + \
+                ([f"{frequency} >= {min_freq}"] if min_freq is not None else [])
+        branches.append(f"WHEN {' AND '.join(tests)} THEN '{label}'")
+    return f"CASE {' '.join(branches)} ELSE '{otherwise}' END"
+
+
+def age_band_sql(age: str) -> str:
+    """The dealer age-band rule as a SQL ``CASE`` expression."""
+    branches = [f"WHEN {age} <= {high} THEN '{label}'" if low is None else
+                f"WHEN {age} BETWEEN {low} AND {high} THEN '{label}'" for label, low, high in AGE_BANDS]
+    return f"CASE {' '.join(branches)} ELSE '{AGE_BAND_OTHER}' END"
+
+
+def age_segment_sql(ageband: str) -> str:
+    """The retail campaign-segment rule as a SQL ``CASE`` expression."""
+    branches = [f"WHEN {ageband} BETWEEN {low} AND {high} THEN '{label}'" for label, low, high in AGE_SEGMENTS]
+    return f"CASE {' '.join(branches)} ELSE '{AGE_SEGMENT_OTHER}' END"

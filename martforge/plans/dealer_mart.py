@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.functions.bands import age_band_sql
 from martforge.operators.joins import BROADCAST_ROW_LIMIT, sized_broadcast
 from martforge.sources.storage import MartStore
 from martforge.sources.tables import DealerTables
@@ -116,9 +117,5 @@ LEFT JOIN car_products p ON l.prod_cd = p.prod_cd
 #: The sales mart with the dealer age band, as a common table expression.
 PROFILE_CTE_SQL = f"""
 mart AS ({SALES_MART_SQL}),
-profile AS (
-  SELECT *, CASE WHEN age < 20 THEN 'under_20' WHEN age BETWEEN 20 AND 29 THEN '20s'
-                 WHEN age BETWEEN 30 AND 39 THEN '30s' WHEN age BETWEEN 40 AND 49 THEN '40s'
-                 WHEN age BETWEEN 50 AND 59 THEN '50s' ELSE '60_plus' END AS ageband
-  FROM mart)
+profile AS (SELECT *, {age_band_sql("age")} AS ageband FROM mart)
 """

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.functions.bands import age_segment
+from martforge.functions.bands import age_segment, age_segment_sql
 from martforge.functions.text import equals_ignoring_case
 from martforge.sources.tables import read_table
 
@@ -241,8 +241,4 @@ FROM shop_orders GROUP BY ROLLUP (year(order_date), channel_code)
 ORDER BY order_year DESC NULLS LAST, channel_code ASC NULLS FIRST, level
 """
 
-AGE_SEGMENTS_SQL = """
-SELECT *, CASE WHEN ageband BETWEEN 20 AND 30 THEN '2030'
-               WHEN ageband BETWEEN 40 AND 50 THEN '4050' ELSE 'OTHER' END AS ageband_seg
-FROM shop_members
-"""
+AGE_SEGMENTS_SQL = f"SELECT *, {age_segment_sql('ageband')} AS ageband_seg FROM shop_members"

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.functions.bands import VALUE_TIERS, age_band, value_tier
+from martforge.functions.bands import VALUE_TIERS, age_band, age_band_sql, value_tier, value_tier_sql
 from martforge.functions.dates import in_years
 from martforge.plans.dealer_mart import SALES_MART_SQL, mart_from_tables
 from martforge.sources.tables import DealerTables
@@ -52,12 +52,8 @@ p AS (SELECT mem_no,
              MIN(order_date) AS first_order_date, MAX(order_date) AS last_order_date
       FROM mart GROUP BY mem_no)
 SELECT m.mem_no, m.age,
-       CASE WHEN m.age < 20 THEN 'under_20' WHEN m.age BETWEEN 20 AND 29 THEN '20s'
-            WHEN m.age BETWEEN 30 AND 39 THEN '30s' WHEN m.age BETWEEN 40 AND 49 THEN '40s'
-            WHEN m.age BETWEEN 50 AND 59 THEN '50s' ELSE '60_plus' END AS ageband,
-       CASE WHEN p.amt >= 1000000000 AND p.fr >= 3 THEN '1_VVIP' WHEN p.amt >= 500000000 AND p.fr >= 2 THEN '2_VIP'
-            WHEN p.amt >= 300000000 THEN '3_GOLD' WHEN p.amt >= 100000000 THEN '4_SILVER'
-            WHEN p.fr >= 1 THEN '5_BRONZE' ELSE '6_POTENTIAL' END AS segmentation,
+       {age_band_sql("m.age")} AS ageband,
+       {value_tier_sql("p.amt", "p.fr")} AS segmentation,
        CASE WHEN p.b = 1 AND p.n = 1 THEN 'Y' WHEN p.b = 1 THEN 'N' END AS retention_yn,
        p.first_order_date, p.last_order_date
 FROM car_members m LEFT JOIN p ON m.mem_no = p.mem_no

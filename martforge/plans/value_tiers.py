@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martforge.functions.bands import VALUE_TIERS, value_tier
+from martforge.functions.bands import VALUE_TIERS, value_tier, value_tier_sql
 from martforge.functions.dates import in_years
 from martforge.functions.money import ratio
 from martforge.plans.dealer_mart import SALES_MART_SQL, mart_from_tables
@@ -128,12 +128,7 @@ SELECT mem_no, CAST(SUM(sales_amt) AS DECIMAL(38,2)) AS tot_amt, COUNT(*) AS tot
 FROM mart WHERE year(order_date) BETWEEN 2020 AND 2021 GROUP BY mem_no
 """
 
-_TIER_CASE = """CASE WHEN b.tot_amt >= 1000000000 AND b.tot_fr >= 3 THEN '1_VVIP'
-                 WHEN b.tot_amt >= 500000000 AND b.tot_fr >= 2 THEN '2_VIP'
-                 WHEN b.tot_amt >= 300000000 THEN '3_GOLD'
-                 WHEN b.tot_amt >= 100000000 THEN '4_SILVER'
-                 WHEN b.tot_fr >= 1 THEN '5_BRONZE'
-                 ELSE '6_POTENTIAL' END"""
+_TIER_CASE = value_tier_sql("b.tot_amt", "b.tot_fr")
 
 VALUE_TIER_ASSIGNMENT_SQL = f"""
 WITH base AS ({VALUE_TIER_BASE_SQL})
@@ -174,8 +169,8 @@ y AS (SELECT mem_no,
              COUNT(CASE WHEN year(order_date) = 2021 THEN 1 END) AS f1
       FROM mart GROUP BY mem_no),
 t AS (SELECT m.mem_no,
-        {_TIER_CASE.replace("b.tot_amt", "y.a0").replace("b.tot_fr", "y.f0")} AS tier_base,
-        {_TIER_CASE.replace("b.tot_amt", "y.a1").replace("b.tot_fr", "y.f1")} AS tier_next
+        {value_tier_sql("y.a0", "y.f0")} AS tier_base,
+        {value_tier_sql("y.a1", "y.f1")} AS tier_next
       FROM car_members m LEFT JOIN y ON m.mem_no = y.mem_no)
 SELECT mem_no, tier_base, tier_next, tier_base <> tier_next AS moved FROM t
 """
