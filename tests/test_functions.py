@@ -79,3 +79,24 @@ def test_money_is_exact(spark):
     assert ratios == [None, None, 0.75]
     assert values(spark, [(Decimal("0"), Decimal("5"))], "a decimal(38,2), b decimal(38,2)",
                   money.growth(F.col("b"), F.col("a"))) == [None]
+
+
+def test_sql_rules_agree_with_column_rules(spark):
+    import duckdb
+    amounts = [None, 0, 99_999_999, 100_000_000, 300_000_000, 499_999_999, 500_000_000, 1_000_000_000]
+    freqs = [None, 0, 1, 2, 3]
+    ages = [None, -1, 0, 19, 20, 29, 30, 39, 40, 49, 50, 59, 60, 999]
+    pairs = [(a, f) for a in amounts for f in freqs]
+    tiers = spark.createDataFrame(pairs, "a long, f long").select(
+        "a", "f", bands.value_tier(F.col("a"), F.col("f")).alias("t")).collect()
+    con = duckdb.connect()
+    for r in tiers:
+        a = "NULL" if r.a is None else r.a
+        f = "NULL" if r.f is None else r.f
+        assert con.execute(f"SELECT {bands.value_tier_sql(str(a), str(f))}").fetchone()[0] == r.t
+    for age in ages:
+        band = values(spark, [(age,)], "a int", bands.age_band(F.col("a")))[0]
+        seg = values(spark, [(age,)], "a int", bands.age_segment(F.col("a")))[0]
+        lit = "NULL" if age is None else str(age)
+        assert con.execute(f"SELECT {bands.age_band_sql(lit)}").fetchone()[0] == band
+        assert con.execute(f"SELECT {bands.age_segment_sql(lit)}").fetchone()[0] == seg
