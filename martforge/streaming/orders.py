@@ -17,7 +17,8 @@ with a micro-batch at that interval instead.
   changed to its own batch folder.  A replayed batch carries the same values
   (the state is restored from the last committed version), so appending it
   again cannot change the current table: the latest row per key, see
-  :func:`current_rows`.
+  :func:`current_rows`.  :func:`compact_updates` folds the log into its latest
+  batch so that readers skip the older batch folders.
 """
 
 from __future__ import annotations
@@ -78,12 +79,56 @@ def _upsert_batches(updates: DataFrame, table_path: str, checkpoint: str,
     return _start(writer, every)
 
 
+COMPACTIONS = "_compactions"
+
+
+def _compacted_through(spark: SparkSession, table_path: str) -> int | None:
+    """The newest batch that a compaction folded the whole table into, if any."""
+    try:
+        marks = spark.read.parquet(f"{table_path}/{COMPACTIONS}")
+    except Exception:
+        return None
+    return marks.agg(F.max("through")).first()[0]
+
+
+def _latest(updates: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN))
+    return updates.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
 def current_rows(spark: SparkSession, table_path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The current table of an aggregate kept by batch folders: per key, the
-    values written by the latest batch."""
+    values written by the latest batch.  After a compaction only the batch
+    folders from the compacted one on are read (a partition filter)."""
     updates = spark.read.parquet(table_path)
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN))
-    return updates.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    through = _compacted_through(spark, table_path)
+    if through is not None:
+        updates = updates.where(F.col(BATCH_COLUMN) >= through)
+    return _latest(updates, keys, values)
+
+
+def compact_updates(spark: SparkSession, table_path: str, keys: Sequence[str], values: Sequence[str]) -> int | None:
+    """Fold the table into its latest batch folder so readers can skip all
+    earlier ones; returns that batch number (None for an empty table).
+
+    The current rows are appended to the latest batch's folder - for keys that
+    batch changed they repeat its values, so nothing a reader sees changes -
+    and the batch number is recorded in an append-only marker.  Nothing is
+    deleted, and the running stream may keep appending new batches meanwhile.
+    """
+    updates = spark.read.parquet(table_path)
+    through = updates.agg(F.max(BATCH_COLUMN)).first()[0]
+    if through is None:
+        return None
+    known = _compacted_through(spark, table_path)
+    if known is not None:
+        updates = updates.where(F.col(BATCH_COLUMN) >= known)
+    current = _latest(updates.where(F.col(BATCH_COLUMN) <= through), keys, values)
+    (current.withColumn(BATCH_COLUMN, F.lit(through))
+     .write.mode("append").parquet(f"{table_path}/{BATCH_COLUMN}={through}"))
+    (spark.createDataFrame([(int(through),)], "through long")
+     .write.mode("append").parquet(f"{table_path}/{COMPACTIONS}"))
+    return int(through)
 
 
 def member_spend_updates(stream: DataFrame) -> DataFrame:

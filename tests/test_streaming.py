@@ -76,3 +76,27 @@ def test_registered_job_rerun_adds_nothing(spark):
     first = streams.run_streaming_order_dedup(spark, root).count()
     again = streams.run_streaming_order_dedup(spark, root)
     assert again.count() == first == again.select("order_no").distinct().count()
+
+
+def test_compaction_keeps_the_current_table(spark, scratch):
+    orders, folder, parts = feed_parts(spark, scratch, "compact")
+    table = os.path.join(scratch, "compact", "table")
+    checkpoint = os.path.join(scratch, "compact", "checkpoint")
+    keys, values = ["mem_no", "order_year"], ["tot_amt", "order_counts"]
+    through = None
+    for i, part in enumerate(parts):
+        add_part(part, folder, i)
+        stream = spark.readStream.schema(orders.schema).option("recursiveFileLookup", "true").parquet(folder)
+        streams.maintain_member_spend(stream, table, checkpoint)
+        if i == 1:
+            before = rows(streams.current_rows(spark, table, keys, values))
+            through = streams.compact_updates(spark, table, keys, values)
+            assert through is not None
+            extra, missing = diff(rows(streams.current_rows(spark, table, keys, values)), before)
+            assert not extra and not missing
+    current = streams.current_rows(spark, table, keys, values)
+    scan = [line for line in current._jdf.queryExecution().executedPlan().toString().splitlines()
+            if "PartitionFilters" in line][0]
+    assert f">= {through})" in scan.split("PartitionFilters")[1].split("]")[0]
+    extra, missing = diff(rows(current), rows(member_mart.member_year_spend(orders.distinct())))
+    assert not extra and not missing
