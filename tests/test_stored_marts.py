@@ -22,6 +22,15 @@ def test_store_refuses_to_replace_without_overwrite(spark, scratch):
     assert store.write(spark.range(5), "t", overwrite=True).count() == 5
 
 
+def test_reader_takes_the_newest_complete_version(spark, scratch):
+    store = MartStore(spark, f"{scratch}/store-versions")
+    for n in (2, 4, 3):
+        store.write(spark.range(n), "t", overwrite=True)
+    assert len(store.versions("t")) == 3
+    assert store.read("t").count() == 3
+    assert not store.exists("missing")
+
+
 def test_snapshot_is_released(spark, scratch):
     store = MartStore(spark, f"{scratch}/store-snap")
     frozen = store.snapshot(spark.range(4), "frozen_numbers")
