@@ -3,9 +3,10 @@ operator to all their rows and returns the result."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from martforge.llm import near_duplicates
+from martforge.llm import decontamination, mixture, near_duplicates, url_rules
 from martforge.sources.tables import table_path
 
 
@@ -16,3 +17,39 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents, on sets of two-word shingles."""
     return near_duplicates.near_duplicate_groups(_table(spark, root, "documents"), width=2)
+
+
+def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain items of the benchmark, with the share of each item found."""
+    return decontamination.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def cyclic_weights(docs: DataFrame) -> DataFrame:
+    """Weights 3, 1, 2, repeating, for the sources of ``docs`` in the order of their names, null last."""
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    return docs.select("source").distinct().select("source", F.get(F.array(*map(F.lit, (3, 1, 2))), place % 3).alias("weight"))
+
+
+def mix_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a mixture of all sources takes from each document.
+
+    The mixture has half as many words again as the corpus, and repeats no source
+    more than twice.
+    """
+    docs = _table(spark, root, "documents").select("doc_id", "text", "source")
+    return mixture.mix_sources(docs, cyclic_weights(docs)).drop("text")
+
+
+#: Verdict, host and start of the path.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
+
+def filter_urls(spark: SparkSession, root: str) -> DataFrame:
+    """The verdict on the URL of every page."""
+    return url_rules.judge_urls(_table(spark, root, "pages"), URL_RULES)
