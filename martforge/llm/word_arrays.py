@@ -142,6 +142,14 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs ``values[start:end]``; equal runs have equal hashes wherever they stand."""
+    power, inverse = _power_tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, _U)
+    np.cumsum(values * power[:len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The sorted distinct values of a small array."""
     values = np.sort(values)
