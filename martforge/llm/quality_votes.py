@@ -23,7 +23,7 @@ from martforge.llm.samples import sample_texts
 TERMS, LATENT = 4096, 24
 #: Most texts of each label that are learned from; their vectors take 100 bytes each.
 TEXTS_PER_LABEL = 2000
-NEIGHBOURS = 25
+NEIGHBOURS = 15
 #: Texts that are compared with the labelled ones in one matrix product.
 BLOCK = 256
 
@@ -62,7 +62,7 @@ class QualityModel:
         similarity = _unit(counts @ self.projection) @ self.vectors.T
         k = min(NEIGHBOURS, len(self.vectors))
         nearest = np.argpartition(-similarity, k - 1, axis=1)[:, :k]
-        close = np.maximum(np.take_along_axis(similarity, nearest, axis=1), 1e-6) ** 8 * self.weights[nearest]
+        close = np.maximum(np.take_along_axis(similarity, nearest, axis=1), 1e-6) ** 24 * self.weights[nearest]
         return (close * self.labels[nearest]).sum(axis=1) / close.sum(axis=1)
 
     def score(self, text: Column) -> Column:

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martforge.operators.joins import sized_broadcast
+from martforge.sources.storage import freeze
+
+#: Equal parts that hashes are cut into; a sample takes the first ones.
+PARTS = 1 << 30
+
 
 def sample_texts(labelled: DataFrame, per_label: int) -> DataFrame:
-    """``text`` and ``label`` of at most ``per_label`` different texts of each label.
+    """``text`` and ``label`` of about ``per_label`` different texts of each label, or all if it has fewer.
 
-    Texts are chosen by their hash, so the same table gives the same sample.  Only
-    hashes are sorted; the chosen texts are read in a second pass.  Rows without text
-    or label are left out.
+    Texts are chosen by their hash alone, so the same table gives the same sample, and
+    only the chosen texts are shuffled.  Rows without text or label are left out.
     """
     keyed = labelled.where("text is not null and label is not null").select(
         "text", "label", F.xxhash64("text").alias("key"))
-    order = Window.partitionBy("label").orderBy("key")
-    chosen = (keyed.select("label", "key").distinct().withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= per_label))
-    limits = chosen.groupBy("label").agg(F.max("key").alias("last"))
-    return (keyed.join(limits, "label").where("key <= last")
+    parts = keyed.groupBy("label").agg((F.lit(float(PARTS) * per_label) / F.approx_count_distinct("key")).alias("parts"))
+    return (keyed.join(sized_broadcast(freeze(parts, "sample-parts")), "label").where(F.pmod("key", F.lit(PARTS)) < F.col("parts"))
             .groupBy("label", "key").agg(F.first("text").alias("text")).select("text", "label"))
