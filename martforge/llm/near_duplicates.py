@@ -133,7 +133,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     has no component and is kept.  An empty table gives an empty result.
 
     Documents with equal sets are merged before any comparison.  In each bucket
-    the smallest document is then compared with all others; members that are
+    the document that meets most others is then compared with all; members that are
     linked by now, even through other buckets, need no comparison among
     themselves.  Only members still in different components after
     ``PIVOT_ROUNDS`` such rounds are paired, so a bucket with thousands of near
@@ -145,8 +145,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     classes = freeze(filled.groupBy(*same).agg(F.min(F.struct("doc_id", "bands")).alias("first"))
                      .select(*same, F.col("first.doc_id").alias("node"), "first.bands"), "classes")
     placed = classes.select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
-    met = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
-    buckets = freeze(placed.join(met, "bucket"), "buckets")
+    met = placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    buckets = placed.join(met, "bucket")
+    # what meets most others is near the middle of its group, and is compared with them first
+    reach = buckets.groupBy("node").agg(F.sum("members").alias("reach"))
+    buckets = freeze(buckets.drop("members").join(reach, "node"), "buckets")
     wanted = buckets.select(F.col("node").alias("doc_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
     sets = freeze(_shingle_sets(texts, width), "shingle-sets")
@@ -158,7 +161,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         else:
             members = buckets.join(components, "node", "left").withColumn(
                 "component", F.coalesce("component", "node"))
-        pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.min("component").alias("low"),
+        pivots = members.groupBy("bucket").agg(F.max_by("node", F.struct("reach", "node")).alias("pivot"), F.min("component").alias("low"),
                                                F.max("component").alias("high")).where("low < high")
         if turn < PIVOT_ROUNDS:
             chosen = members.select("bucket", F.col("node").alias("pivot"), F.col("n").alias("pivot_n"),
@@ -167,10 +170,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
             pairs = (members.join(chosen, "bucket").where("component <> pivot_component")
                      .select(F.col("pivot").alias("a"), F.col("node").alias("b"),
                              F.col("pivot_n").alias("n_a"), F.col("n").alias("n_b")))
-            buckets = members.join(pivots.select("bucket", "pivot"), "bucket").where("node <> pivot").select(
-                "node", "n", "bucket")
+            buckets = freeze(members.join(pivots.select("bucket", "pivot"), "bucket").where("node <> pivot").select(
+                "node", "n", "reach", "bucket"), "buckets")
         else:
-            pairs = _across_components(members.join(pivots.select("bucket"), "bucket", "left_semi"))
+            open_nodes = members.join(pivots.select("bucket"), "bucket", "left_semi").select("node", "n", "component").distinct()
+            pairs = _sharing_rare_shingles(freeze(open_nodes, "open-nodes"), sets, percent)
         pairs = (pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         found = freeze(_similar(pairs, sets, percent), "links")
@@ -198,14 +202,25 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
                         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def _across_components(members: DataFrame) -> DataFrame:
-    """Pair each bucket's members outside its largest component with all members of other components."""
-    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("largest"))
-    few = members.join(largest, "bucket").where("component <> largest").select(
-        "bucket", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
-    return few.join(members.withColumnsRenamed({"node": "b", "n": "n_b"}), "bucket").where(
-        "component <> component_a")
+def _sharing_rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes from different components that can be similar enough.
+
+    Of two sets that share ``percent`` % of their union, each has one of the common
+    shingles among its rarest ones: all but ``percent`` % of its own, and one more.
+    Documents that only share a widespread passage don't meet there.
+    """
+    own = nodes.join(sets, "node").select("node", F.explode("shingles").alias("shingle"))
+    spread = own.groupBy("shingle").agg(F.count("*").alias("spread")).where("spread > 1")
+    # shingles of one node only are rarer than all others and meet nothing
+    ranked = own.join(spread, "shingle").groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("spread", "shingle"))).alias("common"))
+    rare = F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1 - (F.col("n").cast("int") - F.size("common"))
+    first = freeze(nodes.join(ranked, "node").where(rare > 0).select(
+        "node", "n", "component", F.explode(F.slice("common", F.lit(1), rare)).alias("rare")).select(
+            "node", "n", "component", "rare.shingle"), "rare-shingles")
+    other = first.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
+    return first.withColumnsRenamed({"node": "a", "n": "n_a"}).join(other, "shingle").where(
+        "a < b and component <> component_b")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

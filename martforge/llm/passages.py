@@ -17,17 +17,19 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.columns import unused_name
-from martforge.llm.word_arrays import find_words, mix, pieces, seeds, shingles
+from martforge.llm.word_arrays import find_words, mix, pieces, run_hashes, seeds, shingles
 from martforge.sources.storage import freeze
 
 #: Shingles of this many words.
 WIDTH = 5
 #: Passages share a key if they agree in all hash functions of a band.
-BANDS, FUNCTIONS = 2, 3
+BANDS, FUNCTIONS = 2, 2
+#: Times that one document of each key is compared with those of the key that match none yet.
+PIVOT_ROUNDS = 2
 #: Words that one text may have more or fewer than the other before their shingles are out of step.
 SLACK = 4
 
@@ -180,6 +182,36 @@ def _compare(pairs: DataFrame, texts: DataFrame, least: int) -> DataFrame:
         run, "node long, start long, end long, other long, other_start long, places array<int>")
 
 
+def _equal_passages(candidates: DataFrame, texts: DataFrame, least: int) -> DataFrame:
+    """Passages around the ``place`` of each ``node`` that another node has word for word."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            node, places, text = batch.columns
+            for i in range(len(batch)):
+                values = text[i].values.to_numpy().view(np.uint32).astype(_U)
+                near = np.zeros(len(values) + 1, np.int64)
+                own = places[i].values.to_numpy()
+                np.add.at(near, np.maximum(own - least + 1, 0), 1)
+                np.add.at(near, own + 1, -1)
+                starts = np.flatnonzero(np.cumsum(near)[:len(values) - least + 1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(run_hashes(values, starts, starts + least).view(np.int64)),
+                     pa.array(np.full(len(starts), node[i].as_py())), pa.array(starts)], names=["content", "node", "start"])
+
+    around = candidates.groupBy("node").agg(F.collect_set("place").alias("places")).join(texts, "node")
+    passages = freeze(around.select("node", "places", "shingles").mapInArrow(run, "content long, node long, start long"),
+                      "whole-passages")
+    first = passages.groupBy("content").agg(F.min("node").alias("other"), F.max("node").alias("last")).where("other < last")
+    kept = passages.withColumnsRenamed({"node": "other", "start": "other_start"}).join(first, ["content", "other"]).groupBy(
+        "content", "other").agg(F.min("other_start").alias("other_start"))
+    equal = passages.join(kept, "content").where("node > other").withColumn("shift", F.col("other_start") - F.col("start"))
+    # passages that start one word after the other are one long passage
+    in_text = Window.partitionBy("node", "other", "shift").orderBy("start")
+    return (equal.withColumn("run", F.col("start") - F.row_number().over(in_text)).groupBy("node", "other", "shift", "run")
+            .agg(F.min("start").alias("start"), (F.max("start") + least).alias("end"))
+            .select("node", "start", "end", "other", (F.col("start") + F.col("shift")).alias("other_start")))
+
+
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """Passages of ``least_words`` words or more that another document has too.
 
@@ -193,30 +225,27 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     Null, empty and short texts have no passages.  Rows that repeat a document exactly
     count as one document.  An empty table gives an empty result.
 
-    All documents with the same key are compared with the first of them.  Those that
-    don't match it are compared with all others of their key.
+    All documents with the same key are compared with the first of them, and those that
+    don't match it with the first of the rest.  What is left then is grouped by the hashes
+    of whole passages.  So no passage that two documents share word for word is missed,
+    and none needs a comparison of all its documents with each other.
     """
     least = least_words - WIDTH + 1
     keys = _keys(docs, least)
-    shared = keys.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
-    met = freeze(keys.join(shared.select("key", "pivot"), "key"), "passage-keys")
-    wanted = met.select("node").distinct()
-    texts = freeze(_shingled(_nodes(docs).join(wanted, "node", "left_semi").dropDuplicates(["node"])), "passage-texts")
-
-    pivots = met.where("node = pivot").groupBy("key").agg(F.min("place").alias("other_place"))
-    pairs = met.where("node <> pivot").join(pivots, "key").select(
-        "node", F.col("pivot").alias("other"), "place", "other_place")
-    found = freeze(_compare(pairs, texts, least), "passages")
-
-    settled = found.select("node", F.explode("places").alias("place")).distinct()
-    rest = met.where("node <> pivot").join(settled, ["node", "place"], "left_anti").select("key", "node", "place")
-    others = met.where("node <> pivot").select("key", F.col("node").alias("other"), F.col("place").alias("other_place"))
-    # the larger of two documents is the one that repeats the smaller
-    one, two = F.struct("node", "place"), F.struct(F.col("other").alias("node"), F.col("other_place").alias("place"))
-    pairs = (rest.join(others, "key").where("other <> node")
-             .select(F.greatest(one, two).alias("of"), F.least(one, two).alias("with")).distinct()
-             .select("of.node", F.col("with.node").alias("other"), "of.place", F.col("with.place").alias("other_place")))
-    found = found.unionByName(freeze(_compare(pairs, texts, least), "passages")).drop("places")
+    shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    rest = freeze(keys.join(shared.select("key"), "key"), "passage-keys")
+    texts = freeze(_shingled(_nodes(docs).join(rest.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])),
+                   "passage-texts")
+    found = None
+    for _ in range(PIVOT_ROUNDS):
+        pivots = rest.groupBy("key").agg(F.min("node").alias("other"))
+        first = rest.join(pivots, "key").where("node = other").groupBy("key", "other").agg(F.min("place").alias("other_place"))
+        later = freeze(rest.join(first, "key").where("node > other"), "passage-pairs")
+        matches = freeze(_compare(later.select("node", "other", "place", "other_place"), texts, least), "passages")
+        found = matches if found is None else found.unionByName(matches)
+        settled = matches.select("node", F.explode("places").alias("place")).distinct()
+        rest = later.select("key", "node", "place").join(settled, ["node", "place"], "left_anti")
+    found = found.drop("places").unionByName(_equal_passages(rest, texts, least))
 
     ids = docs.select(F.xxhash64("doc_id", "text").alias("node"), "doc_id").join(
         found.select("node").union(found.select("other")).distinct(), "node", "left_semi").distinct()
