@@ -238,8 +238,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
                    "passage-texts")
     found = None
     for _ in range(PIVOT_ROUNDS):
-        pivots = rest.groupBy("key").agg(F.min("node").alias("other"))
-        first = rest.join(pivots, "key").where("node = other").groupBy("key", "other").agg(F.min("place").alias("other_place"))
+        first = rest.groupBy("key").agg(F.min(F.struct("node", "place")).alias("first")).select(
+            "key", F.col("first.node").alias("other"), F.col("first.place").alias("other_place"))
         later = freeze(rest.join(first, "key").where("node > other"), "passage-pairs")
         matches = freeze(_compare(later.select("node", "other", "place", "other_place"), texts, least), "passages")
         found = matches if found is None else found.unionByName(matches)

@@ -2,7 +2,7 @@
 
 Arrow hands a task its texts as one byte buffer.  The helpers here find and
 hash every word of such a buffer with array operations, so that no Python code
-runs per word, and work through it in pieces of a few megabytes, so that memory
+runs per word, and work through it in pieces of half a megabyte, so that memory
 does not grow with the size of a batch.  A single text longer than a piece is
 taken whole.
 """
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text worked on at a time.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
