@@ -39,6 +39,11 @@ def mask_span(col: Column, pos: int, length: int, mask: str) -> Column:
 
     Text shorter than ``pos`` is returned unchanged; text ending inside the span
     has everything from ``pos`` replaced.  (A plain overlay would append the mask
-    to short text instead.)
+    to short text instead.)  A position below 1 leaves the text unchanged, and a
+    negative length replaces everything from ``pos`` on.
     """
+    if pos < 1:
+        return col
+    if length < 0:
+        return F.when(F.length(col) < pos, col).otherwise(F.concat(F.substring(col, 1, pos - 1), F.lit(mask)))
     return F.when(F.length(col) < pos, col).otherwise(F.overlay(col, F.lit(mask), pos, length))

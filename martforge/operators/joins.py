@@ -56,9 +56,9 @@ def single_value_lookup(left: DataFrame, right: DataFrame, key: str,
                                      *[F.first(c).alias(c) for c in columns])
     joined = left.join(per_key, key, "left")
     message = F.concat(F.lit(f"{what}: more than one row for {key} = "), F.col(key).cast("string"))
-    checked = [F.when(F.col("_matches") > 1, F.raise_error(message)).otherwise(F.col(c)).alias(c)
-               for c in columns]
-    return joined.select(*[F.col(c) for c in left.columns], *checked)
+    # in a filter, so that it holds whichever columns are read
+    single = F.when(F.col("_matches") > 1, F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    return joined.where(single).select(*left.columns, *columns)
 
 
 def pair_with_pinned(pinned: DataFrame, rows: DataFrame, max_pinned_rows: int = 100_000) -> DataFrame:

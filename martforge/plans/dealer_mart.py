@@ -18,6 +18,8 @@ the same (order, buyer) facts without the two largest joins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +60,33 @@ def sales_mart(orders: DataFrame, members: DataFrame, lines: DataFrame, stores:
                        (F.col("price") * F.col("quantity")).alias("sales_amt"))
 
 
+def order_lines(tables: DealerTables) -> DataFrame:
+    """The sales mart without its register and store columns: ``order_no``,
+    ``mem_no``, ``order_date`` and ``sales_amt``, once for each order line.
+
+    Per-buyer totals start from these rows, so that they are summed before the
+    shuffle on ``mem_no`` and a buyer with very many orders needs no task of its own.
+    """
+    product_dim = sized_broadcast(tables.products.select("prod_cd", "price"))
+    return (tables.orders.select("order_no", "mem_no", "order_date")
+            .join(tables.lines.select("order_no", "prod_cd", "quantity"), "order_no", "left")
+            .join(product_dim, "prod_cd", "left")
+            .select("order_no", "mem_no", "order_date", (F.col("price") * F.col("quantity")).alias("sales_amt")))
+
+
+def per_registration(per_buyer: DataFrame, members: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``per_buyer`` with ``columns`` multiplied by the buyer's number of register rows.
+
+    That is what the mart's join with the register does to sums and line counts.
+    Buyers that the register doesn't know keep their values.
+    """
+    rows = members.groupBy("mem_no").agg(F.count(F.lit(1)).alias("_registered"))
+    times = F.coalesce("_registered", F.lit(1))
+    joined = per_buyer.join(rows, "mem_no", "left")
+    return joined.select(*[(F.col(c) * times).cast(per_buyer.schema[c].dataType).alias(c) if c in columns else F.col(c)
+                           for c in per_buyer.columns])
+
+
 def order_buyers(orders: DataFrame, members: DataFrame) -> DataFrame:
     """Orders with their buyers' profile: ``order_no, mem_no, order_date,
     store_cd, gender, age``.

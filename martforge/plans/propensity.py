@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.dates import in_years
-from martforge.plans.dealer_mart import mart_from_tables
+from martforge.plans.dealer_mart import order_lines
 from martforge.sources.storage import freeze
 from martforge.sources.tables import DealerTables
 
@@ -106,4 +106,4 @@ def retention_propensity(members: DataFrame, mart: DataFrame, base_year: int = 2
 
 def run_retention_propensity(spark: SparkSession, root: str) -> DataFrame:
     tables = DealerTables.load(spark, root)
-    return retention_propensity(tables.members, mart_from_tables(tables))
+    return retention_propensity(tables.members, order_lines(tables))

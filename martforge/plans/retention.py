@@ -78,23 +78,6 @@ def run_yearly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return retention_cohorts(_buyers(spark, root))
 
 
-RETENTION_FLAGS_SQL = f"""
-WITH mart AS ({SALES_MART_SQL}),
-a AS (SELECT DISTINCT mem_no FROM mart WHERE year(order_date) = 2020),
-b AS (SELECT DISTINCT mem_no FROM mart WHERE year(order_date) = 2021)
-SELECT a.mem_no AS mem_base, b.mem_no AS mem_next,
-       CASE WHEN b.mem_no IS NOT NULL THEN 'Y' ELSE 'N' END AS retention_yn
-FROM a LEFT JOIN b ON a.mem_no = b.mem_no
-"""
-
-RETENTION_SUMMARY_SQL = f"""
-SELECT COUNT(mem_base) AS tot_mem,
-       COUNT(CASE WHEN retention_yn = 'Y' THEN mem_base END) AS retention_mem,
-       CAST(COUNT(CASE WHEN retention_yn = 'Y' THEN mem_base END) AS DOUBLE) / NULLIF(COUNT(mem_base), 0)
-         AS retention_rate
-FROM ({RETENTION_FLAGS_SQL})
-"""
-
 YEARLY_RETENTION_COHORTS_SQL = f"""
 WITH mart AS ({SALES_MART_SQL}),
 yrs AS (SELECT DISTINCT year(order_date) AS yr FROM mart WHERE order_date IS NOT NULL),

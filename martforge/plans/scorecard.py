@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from martforge.functions.bands import VALUE_TIERS, age_band, age_band_sql, value_tier, value_tier_sql
 from martforge.functions.dates import in_years
-from martforge.plans.dealer_mart import SALES_MART_SQL, mart_from_tables
+from martforge.plans.dealer_mart import SALES_MART_SQL, order_lines, per_registration
 from martforge.sources.tables import DealerTables
 
 
 def member_scorecard(members: DataFrame, mart: DataFrame, base_year: int = 2020,
-                     next_year: int = 2021, tiers=VALUE_TIERS) -> DataFrame:
+                     next_year: int = 2021, tiers=VALUE_TIERS, lines_once: bool = False) -> DataFrame:
     """Per register row: ``mem_no, age, ageband, segmentation, retention_yn,
     first_order_date, last_order_date``.
 
@@ -21,6 +21,8 @@ def member_scorecard(members: DataFrame, mart: DataFrame, base_year: int = 2020,
     ``next_year``; ``retention_yn`` is ``Y`` when the customer bought in both
     years, ``N`` when only in the base year, NULL when not in the base year.
     Everything per buyer comes from one aggregation, joined once to the register.
+    With ``lines_once``, ``mart`` holds each order line once, not once per register
+    row of its buyer.
     """
     period = in_years(F.col("order_date"), min(base_year, next_year), max(base_year, next_year))
     per_buyer = mart.groupBy("mem_no").agg(
@@ -30,6 +32,8 @@ def member_scorecard(members: DataFrame, mart: DataFrame, base_year: int = 2020,
         F.max(in_years(F.col("order_date"), next_year)).alias("_next"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"))
+    if lines_once:
+        per_buyer = per_registration(per_buyer, members, ["_amt", "_fr"])
     joined = members.select("mem_no", "age").join(per_buyer, "mem_no", "left")
     retention = F.when(F.col("_base") & F.col("_next"), "Y").when(F.col("_base"), "N")
     return joined.select("mem_no", "age", age_band(F.col("age")).alias("ageband"),
@@ -39,7 +43,7 @@ def member_scorecard(members: DataFrame, mart: DataFrame, base_year: int = 2020,
 
 def run_dealer_member_scorecard(spark: SparkSession, root: str) -> DataFrame:
     tables = DealerTables.load(spark, root)
-    return member_scorecard(tables.members, mart_from_tables(tables))
+    return member_scorecard(tables.members, order_lines(tables), lines_once=True)
 
 
 DEALER_MEMBER_SCORECARD_SQL = f"""

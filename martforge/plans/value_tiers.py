@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martforge.functions.bands import VALUE_TIERS, value_tier, value_tier_sql
 from martforge.functions.dates import in_years
 from martforge.functions.money import ratio
-from martforge.plans.dealer_mart import SALES_MART_SQL, mart_from_tables
+from martforge.plans.dealer_mart import SALES_MART_SQL, order_lines, per_registration
 from martforge.sources.tables import DealerTables
 
 MEMBER_COLUMNS = ("mem_no", "gender", "age", "addr", "join_date")
@@ -71,11 +71,12 @@ def tier_share(summary: DataFrame) -> DataFrame:
 
 
 def tier_migration(members: DataFrame, mart: DataFrame, base_year: int = 2020,
-                   next_year: int = 2021, tiers=VALUE_TIERS) -> DataFrame:
+                   next_year: int = 2021, tiers=VALUE_TIERS, lines_once: bool = False) -> DataFrame:
     """Each register row's tier from ``base_year`` alone and ``next_year`` alone.
 
     Both years are graded from one pass over the mart: conditional sums and
-    counts per buyer, then one join to the register.
+    counts per buyer, then one join to the register.  With ``lines_once``, ``mart``
+    holds each order line once, not once per register row of its buyer.
     """
     in_base = in_years(F.col("order_date"), base_year)
     in_next = in_years(F.col("order_date"), next_year)
@@ -85,6 +86,8 @@ def tier_migration(members: DataFrame, mart: DataFrame, base_year: int = 2020,
                       F.count(F.when(in_base, F.lit(1))).alias("fr_base"),
                       F.sum(F.when(in_next, F.col("sales_amt"))).alias("amt_next"),
                       F.count(F.when(in_next, F.lit(1))).alias("fr_next")))
+    if lines_once:
+        per_buyer = per_registration(per_buyer, members, ["amt_base", "fr_base", "amt_next", "fr_next"])
     joined = members.select("mem_no").join(per_buyer, "mem_no", "left")
     tier_base_col = value_tier(F.col("amt_base"), F.col("fr_base"), tiers)
     tier_next_col = value_tier(F.col("amt_next"), F.col("fr_next"), tiers)
@@ -92,13 +95,18 @@ def tier_migration(members: DataFrame, mart: DataFrame, base_year: int = 2020,
                          (tier_base_col != tier_next_col).alias("moved"))
 
 
+def _base(tables: DealerTables, frequency: str = "lines") -> DataFrame:
+    repeated = ["tot_amt", "tot_fr"] if frequency == "lines" else ["tot_amt"]
+    return per_registration(tier_base(order_lines(tables), frequency=frequency), tables.members, repeated)
+
+
 def _tiered(spark: SparkSession, root: str, frequency: str = "lines") -> DataFrame:
     tables = DealerTables.load(spark, root)
-    return assign_tiers(tables.members, tier_base(mart_from_tables(tables), frequency=frequency))
+    return assign_tiers(tables.members, _base(tables, frequency))
 
 
 def run_value_tier_base(spark: SparkSession, root: str) -> DataFrame:
-    return tier_base(mart_from_tables(DealerTables.load(spark, root)))
+    return _base(DealerTables.load(spark, root))
 
 
 def run_value_tier_assignment(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +127,7 @@ def run_value_tier_share(spark: SparkSession, root: str) -> DataFrame:
 
 def run_value_tier_migration(spark: SparkSession, root: str) -> DataFrame:
     tables = DealerTables.load(spark, root)
-    return tier_migration(tables.members, mart_from_tables(tables))
+    return tier_migration(tables.members, order_lines(tables), lines_once=True)
 
 
 VALUE_TIER_BASE_SQL = f"""

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -86,7 +87,9 @@ def _compacted_through(spark: SparkSession, table_path: str) -> int | None:
     """The newest batch that a compaction folded the whole table into, if any."""
     try:
         marks = spark.read.parquet(f"{table_path}/{COMPACTIONS}")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return marks.agg(F.max("through")).first()[0]
 
@@ -108,16 +111,18 @@ def current_rows(spark: SparkSession, table_path: str, keys: Sequence[str], valu
 
 
 def compact_updates(spark: SparkSession, table_path: str, keys: Sequence[str], values: Sequence[str]) -> int | None:
-    """Fold the table into its latest batch folder so readers can skip all
-    earlier ones; returns that batch number (None for an empty table).
+    """Fold the table into its last batch folder but one, so readers can skip all
+    earlier ones; returns that batch number (None with fewer than two batches).
 
-    The current rows are appended to the latest batch's folder - for keys that
+    The newest batch may still be being written; the one before it is complete.
+    The current rows are appended to that batch's folder - for keys that
     batch changed they repeat its values, so nothing a reader sees changes -
     and the batch number is recorded in an append-only marker.  Nothing is
     deleted, and the running stream may keep appending new batches meanwhile.
     """
     updates = spark.read.parquet(table_path)
-    through = updates.agg(F.max(BATCH_COLUMN)).first()[0]
+    newest = updates.agg(F.max(BATCH_COLUMN)).first()[0]
+    through = updates.where(F.col(BATCH_COLUMN) < newest).agg(F.max(BATCH_COLUMN)).first()[0]
     if through is None:
         return None
     known = _compacted_through(spark, table_path)

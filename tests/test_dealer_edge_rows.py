@@ -1,11 +1,13 @@
 """Dealer analyses on small made-up rows whose results were worked out by hand."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from martforge.plans import buyer_profiles, dealer_mart, product_growth, purchase_cycle, retention, value_tiers
-from tests.rows import dealer
+from martforge.sources.tables import DealerTables
+from tests.rows import dealer, frame
 
 
 @pytest.fixture(scope="module")
@@ -81,3 +83,23 @@ def test_growth_is_a_ratio_of_sums(mart):
     top = product_growth.top_growth_models(product_growth.model_growth(by_year), 2).collect()
     assert sorted((r.brand or "", r.rnk, r.model or "") for r in top) == [
         ("", 1, ""), ("A", 1, "A2"), ("A", 2, "A1"), ("B", 1, "B1"), ("B", 2, "B2")]
+
+
+def test_cycle_counts_each_order_once(spark):
+    """Store 10 has orders on days 0, 10 and 40: two gaps over 40 days; store 20 has too few."""
+    orders = frame(spark, "car_orders", [
+        (1, 1, date(2020, 1, 1), 10), (2, 2, date(2020, 1, 11), 10), (2, 2, date(2020, 1, 11), 10),
+        (3, None, date(2020, 2, 10), 10), (4, 1, date(2020, 1, 1), 20), (5, 1, date(2020, 1, 5), 20)])
+    row, = purchase_cycle.purchase_cycle(purchase_cycle.purchase_span(orders)).collect()
+    assert (row.store_cd, row.tot_tr_1, row.diff_day, row.cycle) == (10, 2, 40, 20.0)
+
+
+def test_buyers_registered_twice_count_twice(spark):
+    """Summing before the register join gives the mart's own totals."""
+    t = dealer(spark)
+    members = t["members"].unionByName(t["members"].where("mem_no in (1, 5)"))
+    tables = DealerTables(orders=t["orders"], members=members, lines=t["lines"], stores=t["stores"], products=t["products"])
+    mart = dealer_mart.mart_from_tables(tables)
+    expected = value_tiers.tier_base(mart).collect()
+    base = value_tiers.tier_base(dealer_mart.order_lines(tables))
+    assert sorted(dealer_mart.per_registration(base, members, ["tot_amt", "tot_fr"]).collect(), key=str) == sorted(expected, key=str)

@@ -23,6 +23,11 @@ def test_mask_span_counts_code_points_and_guards_short_text(spark):
     assert got[5] == "C***" + NFD_CAFE[4:]
 
 
+def test_mask_span_guards_position_and_length(spark):
+    assert values(spark, [("abcdef",)], "s string", text.mask_span(F.col("s"), 0, 3, "***")) == ["abcdef"]
+    assert values(spark, [("abcdef",), ("a",)], "s string", text.mask_span(F.col("s"), 3, -1, "***")) == ["ab***", "a"]
+
+
 def test_position_ignores_case_and_reports_stored_positions(spark):
     got = values(spark, [("SAEoul",), ("xİae",), ("none",), (None,)], "s string",
                  text.position_ignoring_case(F.col("s"), "ae"))
