@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from martforge.llm.samples import sample_texts
 
 #: Places that trigrams are hashed to, and latent dimensions that are kept.
-TERMS, LATENT = 4096, 24
+TERM_BITS, LATENT = 10, 24
+TERMS = 1 << TERM_BITS
 #: Most texts of each label that are learned from; their vectors take 100 bytes each.
 TEXTS_PER_LABEL = 2000
 NEIGHBOURS = 15
@@ -38,7 +39,7 @@ def shape_counts(text: str) -> np.ndarray:
     """How often each trigram of shapes occurs, on a logarithmic scale and relative to the length."""
     raw = _SHAPES[np.frombuffer(f"  {text} ".encode(), np.uint8)]
     codes = (raw[:-2] << np.uint32(16)) | (raw[1:-1] << np.uint32(8)) | raw[2:]
-    counts = np.bincount((codes * np.uint32(2654435761)) >> np.uint32(20), minlength=TERMS)
+    counts = np.bincount((codes * np.uint32(2654435761)) >> np.uint32(32 - TERM_BITS), minlength=TERMS)
     return np.log1p(counts * (1000 / len(codes))).astype(np.float32)
 
 
