@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.llm import decontamination, language_id, licenses, mixture, near_duplicates, passages, quality_votes, url_rules
+from martforge.llm.samples import sample_labelled
 from martforge.sources.tables import table_path
 
 
@@ -63,7 +64,7 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = read_corpus_table(spark, root, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_corpus_table(spark, root, "labels").select("doc_id", F.col("quality").alias("label")).where("label is not null")
-    labelled = docs.where(~held_out).join(labels, "doc_id")
+    labelled = sample_labelled(docs.where(~held_out), labels)
     score = quality_votes.fit_quality(labelled).score(F.col("text"))
     return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))

@@ -23,3 +23,16 @@ def sample_texts(labelled: DataFrame, per_label: int) -> DataFrame:
     parts = keyed.groupBy("label").agg((F.lit(float(PARTS) * per_label) / F.approx_count_distinct("key")).alias("parts"))
     return (keyed.join(sized_broadcast(freeze(parts, "sample-parts")), "label").where(F.pmod("key", F.lit(PARTS)) < F.col("parts"))
             .groupBy("label", "key").agg(F.first("text").alias("text")).select("text", "label"))
+
+
+def sample_labelled(docs: DataFrame, labels: DataFrame, most: int = 8000) -> DataFrame:
+    """``text`` and ``label`` of about ``most`` different texts of ``docs`` that have a row in ``labels``.
+
+    Both tables have ``doc_id``.  Only hashes are joined with the labels; the texts of
+    the chosen documents are read in a second pass.
+    """
+    keyed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("key")).join(labels, "doc_id")
+    texts = freeze(keyed.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.min("label").alias("label")), "labelled")
+    parts = int(PARTS * most / max(1, texts.count()))
+    chosen = texts.where(F.pmod("key", F.lit(PARTS)) < parts).select("doc_id", "label", "key")
+    return (docs.join(sized_broadcast(chosen), "doc_id").where(F.xxhash64("text") == F.col("key")).select("text", "label"))
