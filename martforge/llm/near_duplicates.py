@@ -205,9 +205,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 def _sharing_rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes from different components that can be similar enough.
 
-    Of two sets that share ``percent`` % of their union, each has one of the common
-    shingles among its rarest ones: all but ``percent`` % of its own, and one more.
-    Documents that only share a widespread passage don't meet there.
+    All sets are put in one order, rarest shingles first.  Of two sets that share
+    ``percent`` % of their union, each has the first common shingle among its rarest
+    ones: all but ``percent`` % of its own, and one more.  From there on both have to
+    be long enough to hold the whole overlap.  Documents that only share a widespread
+    passage don't meet, nor do variants with too many words of their own.
     """
     own = nodes.join(sets, "node").select("node", F.explode("shingles").alias("shingle"))
     spread = own.groupBy("shingle").agg(F.count("*").alias("spread")).where("spread > 1")
@@ -216,11 +218,15 @@ def _sharing_rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> D
         F.sort_array(F.collect_list(F.struct("spread", "shingle"))).alias("common"))
     rare = F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1 - (F.col("n").cast("int") - F.size("common"))
     first = freeze(nodes.join(ranked, "node").where(rare > 0).select(
-        "node", "n", "component", F.explode(F.slice("common", F.lit(1), rare)).alias("rare")).select(
-            "node", "n", "component", "rare.shingle"), "rare-shingles")
-    other = first.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
-    return first.withColumnsRenamed({"node": "a", "n": "n_a"}).join(other, "shingle").where(
-        "a < b and component <> component_b")
+        "node", "n", "component", F.size("common").alias("common"),
+        F.posexplode(F.slice("common", F.lit(1), rare)).alias("place", "rare")).select(
+            "node", "n", "component", (F.col("common") - F.col("place")).alias("rest"), "rare.shingle"), "rare-shingles")
+    a, b = first.alias("a"), first.alias("b")
+    both = F.col("a.n") + F.col("b.n")
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node"))
+                  & (F.col("a.component") != F.col("b.component"))
+                  & ((100 + percent) * F.least("a.rest", "b.rest") >= percent * both)).select(
+                      F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -26,6 +26,20 @@ def word_sets(text, width):
     return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
+def test_candidates_hold_every_similar_pair(spark):
+    """Random sets around one centre, made up for the test, many of them close to the threshold."""
+    rng = random.Random(5)
+    sets = {i: sorted(set(rng.sample(range(60), rng.randint(48, 60))) | {1000 + 20 * i + k for k in range(rng.randint(0, 6))})
+            for i in range(60)}
+    nodes = spark.createDataFrame([(i, len(s), i) for i, s in sets.items()], "node long, n long, component long")
+    shingles = spark.createDataFrame(list(sets.items()), "node long, shingles array<long>")
+    found = {(r.a, r.b) for r in near_duplicates._sharing_rare_shingles(nodes, shingles, 80).collect()}
+    similar = {(a, b) for a in sets for b in sets if a < b
+               and 100 * len(set(sets[a]) & set(sets[b])) >= 80 * len(set(sets[a]) | set(sets[b]))}
+    assert similar and similar <= found
+    assert len(found) < 60 * 59 / 2
+
+
 def test_near_duplicates_match_brute_force(spark):
     base = prose(1, 120)
     words = base.split()
