@@ -36,21 +36,21 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column: type, position, rows, NULLs and exact distinct
-    non-NULL values (text compared exactly as stored)."""
+    non-NULL values (text compared exactly as stored).
+
+    Each column is counted per value on its own: the scan reads only that column,
+    and no row is copied to count the distinct values of several columns at once.
+    """
     parts = []
     for name, df in tables.items():
-        fields = df.schema.fields
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, field in enumerate(fields):
-            aggs.append(F.count_if(F.col(field.name).isNull()).alias(f"_nulls_{i}"))
-            aggs.append(F.count_distinct(F.col(field.name)).alias(f"_distinct_{i}"))
-        entries = [F.struct(F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"),
-                            F.lit(field.dataType.simpleString()).alias("data_type"),
-                            F.lit(i + 1).alias("position"), F.col("_rows").alias("row_count"),
-                            F.col(f"_nulls_{i}").alias("null_count"),
-                            F.col(f"_distinct_{i}").alias("distinct_count"))
-                   for i, field in enumerate(fields)]
-        parts.append(df.agg(*aggs).select(F.explode(F.array(*entries)).alias("c")).select("c.*"))
+        for position, field in enumerate(df.schema.fields, 1):
+            values = df.groupBy(F.col(field.name).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+            nulls = F.sum(F.when(F.col("value").isNull(), F.col("rows")))
+            parts.append(values.agg(
+                F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"),
+                F.lit(field.dataType.simpleString()).alias("data_type"), F.lit(position).alias("position"),
+                F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+                F.coalesce(nulls, F.lit(0)).alias("null_count"), F.count("value").alias("distinct_count")))
     return _union(parts)
 
 

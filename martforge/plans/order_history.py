@@ -1,12 +1,12 @@
 """Order histories: positions, ranks and running purchase statistics in date
 order, per buyer and over the whole order table.
 
-Row numbers run on :func:`martforge.operators.sequence.position_in_order`,
-which range-partitions the rows instead of sending a whole table (or the
-walk-in card's whole history) to one task.  Ranks and the running
-statistics are defined per date (same-day orders share them), so they are
-computed over one row per (buyer, day) - at most one row per calendar day per
-buyer, a size no order volume can grow - and joined back to the orders.
+Order rows are counted per date and block of order numbers first.  Running totals
+of those counts say how many rows come before each block, so a window has to
+number the rows of one block only: neither the whole table nor the walk-in card's
+whole history ever meets in one task.  The running statistics are defined per date
+(same-day orders share them), so they are computed over one row per (buyer, day)
+and joined back to the orders.
 """
 
 from __future__ import annotations
@@ -17,19 +17,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.money import ratio
-from martforge.operators.sequence import position_in_order
 from martforge.sources.tables import read_table
 
+#: Order numbers that differ only in their last 16 bits form a block.
+BLOCK_BITS = 16
 
 
 def _by_date() -> list[F.Column]:
     return [F.col("order_date").asc_nulls_first()]
 
 
-def _by_date_then_number() -> list[F.Column]:
-    return [F.col("order_date").asc_nulls_first(), F.col("order_no").asc_nulls_first()]
-
-
 def _attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """``rows`` with ``columns`` of the ``per_key`` row whose keys are equal (NULL-safe)."""
     left, right = rows.alias("l"), per_key.alias("r")
@@ -37,36 +34,45 @@ def _attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], columns: S
     return left.join(right, cond, "left").select("l.*", *[F.col(f"r.{c}") for c in columns])
 
 
-def _date_ranks(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Per (partition, date): ``rnk`` (1 + rows on earlier dates) and
-    ``dense_rnk`` (1 + earlier distinct dates).
+def _ranked(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``rows`` with their ``rownumber`` (by date, then order number), ``rnk`` and
+    ``dense_rnk`` (by date), undated rows first.
 
-    Rows are first counted per (partition, date).  A partition of that table
-    holds at most one row per calendar day however many orders its buyer has,
-    so an ordinary window over it stays small even for the walk-in card.
+    Blocks follow from the order numbers alone, so a recomputed task counts and
+    numbers the same rows and nothing has to be stored between the two passes.
+    Keys are structs, in which NULLs equal each other.
     """
-    per_date = rows.groupBy(*partition_by, "order_date").agg(F.count(F.lit(1)).alias("_n"))
-    by_date = Window.partitionBy(*partition_by).orderBy(*_by_date())
+    keyed = rows.withColumn("_day", F.struct(*partition_by, "order_date")).withColumn(
+        "_block", F.struct("_day", F.shiftright("order_no", BLOCK_BITS).alias("block"))).drop("_day")
+    blocks = keyed.groupBy("_block").agg(F.count(F.lit(1)).alias("_n")).withColumn("_day", F.col("_block._day"))
+    # one row per calendar day in each partition, however many orders there are
+    by_date = (Window.partitionBy(*[F.col(f"_day.{c}") for c in partition_by])
+               .orderBy(F.col("_day.order_date").asc_nulls_first()))
     through = F.sum("_n").over(by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return per_date.select(*partition_by, "order_date", (through - F.col("_n") + 1).alias("rnk"),
-                           F.row_number().over(by_date).alias("dense_rnk"))
+    days = blocks.groupBy("_day").agg(F.sum("_n").alias("_n")).select(
+        "_day", (through - F.col("_n") + 1).alias("rnk"), F.row_number().over(by_date).alias("dense_rnk"))
+    earlier = (Window.partitionBy("_day").orderBy(F.col("_block.block").asc_nulls_first())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    starts = (blocks.select("_day", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier"))
+              .join(days, "_day")
+              .select("_block", "rnk", "dense_rnk", (F.col("rnk") - 1 + F.col("_earlier")).alias("_before")))
+    in_block = Window.partitionBy("_block").orderBy(F.col("order_no").asc_nulls_first())
+    return keyed.join(starts, "_block").select(
+        *rows.columns, (F.row_number().over(in_block) + F.col("_before")).alias("rownumber"), "rnk", "dense_rnk")
 
 
 def order_number_gaps(orders: DataFrame) -> DataFrame:
     """Each order row's position in date order (undated first, ties by order
     number) and ``gap = order_no - rownumber``; a change in ``gap`` between
     neighbours marks a skipped or late-keyed number."""
-    pos = position_in_order(orders.select("order_no", "order_date"), _by_date_then_number(), "rownumber")
-    return pos.select("order_no", "order_date", "rownumber",
-                      (F.col("order_no") - F.col("rownumber")).alias("gap"))
+    return _ranked(orders.select("order_no", "order_date")).select(
+        "order_no", "order_date", "rownumber", (F.col("order_no") - F.col("rownumber")).alias("gap"))
 
 
 def global_order_ranks(orders: DataFrame) -> DataFrame:
     """Row number, rank and dense rank of every order row by date over the
     whole table."""
-    rows = orders.select("order_no", "order_date")
-    numbered = position_in_order(rows, _by_date_then_number(), "rownumber")
-    ranked = _attach(numbered, _date_ranks(rows, []), ["order_date"], ["rnk", "dense_rnk"])
+    ranked = _ranked(orders.select("order_no", "order_date"))
     return ranked.select("order_no", "order_date", "rownumber", F.col("rnk").cast("bigint").alias("rnk"),
                          F.col("dense_rnk").cast("bigint").alias("dense_rnk"))
 
@@ -74,9 +80,7 @@ def global_order_ranks(orders: DataFrame) -> DataFrame:
 def member_order_ranks(orders: DataFrame) -> DataFrame:
     """Row number, rank and dense rank of each order row within its buyer's
     history by date (a NULL buyer is one history)."""
-    rows = orders.select("mem_no", "order_no", "order_date")
-    numbered = position_in_order(rows, _by_date_then_number(), "rownumber", partition_by=["mem_no"])
-    ranked = _attach(numbered, _date_ranks(rows, ["mem_no"]), ["mem_no", "order_date"], ["rnk", "dense_rnk"])
+    ranked = _ranked(orders.select("mem_no", "order_no", "order_date"), ["mem_no"])
     return ranked.select("mem_no", "order_no", "order_date", F.col("rownumber").cast("int").alias("rownumber"),
                          F.col("rnk").cast("int").alias("rnk"), F.col("dense_rnk").cast("int").alias("dense_rnk"))
 

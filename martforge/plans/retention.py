@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.dates import in_years
@@ -41,24 +41,19 @@ def retention_cohorts(mart: DataFrame) -> DataFrame:
     """Retention from every year Y to Y + 1, for each Y with mart rows dated in
     both years: ``base_year, tot_mem, retention_mem, retention_rate``.
 
-    Buyers are reduced to distinct (buyer, year) pairs; each pair looks up the
-    same buyer one year later with an equi-join on (buyer, year).
+    Buyers are reduced to distinct (buyer, year) pairs, in which a window over each
+    buyer's years finds who came back; one row per year is left after that.
     """
     active = (mart.where(F.col("order_date").isNotNull())
               .select("mem_no", F.year("order_date").alias("year")).distinct())
-    years = active.select("year").distinct()
-    base_years = (years.alias("a").join(years.alias("b"), F.col("b.year") == F.col("a.year") + 1)
-                  .select(F.col("a.year").alias("base_year")))
-    buyers = active.where(F.col("mem_no").isNotNull())
-    later = buyers.select("mem_no", (F.col("year") - 1).alias("year"), F.lit(True).alias("_again"))
-    per_year = (buyers.join(later, ["mem_no", "year"], "left")
-                .groupBy("year")
-                .agg(F.count(F.lit(1)).alias("tot_mem"), F.count("_again").alias("retention_mem")))
-    joined = base_years.join(per_year, base_years["base_year"] == per_year["year"], "left")
-    tot = F.coalesce(F.col("tot_mem"), F.lit(0)).cast("bigint")
-    kept = F.coalesce(F.col("retention_mem"), F.lit(0)).cast("bigint")
-    return joined.select(F.col("base_year").cast("int").alias("base_year"), tot.alias("tot_mem"),
-                         kept.alias("retention_mem"), ratio(kept, tot).alias("retention_rate"))
+    following = F.lead("year").over(Window.partitionBy("mem_no").orderBy("year"))
+    per_year = (active.withColumn("_again", following == F.col("year") + 1).groupBy("year")
+                .agg(F.count("mem_no").alias("tot_mem"),
+                     F.count_if(F.col("_again") & F.col("mem_no").isNotNull()).alias("retention_mem")))
+    next_year = F.lead("year").over(Window.orderBy("year"))
+    return (per_year.withColumn("_next", next_year).where(F.col("_next") == F.col("year") + 1)
+            .select(F.col("year").cast("int").alias("base_year"), "tot_mem", "retention_mem",
+                    ratio(F.col("retention_mem"), F.col("tot_mem")).alias("retention_rate")))
 
 
 def _buyers(spark: SparkSession, root: str) -> DataFrame:

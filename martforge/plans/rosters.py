@@ -9,11 +9,10 @@ second roster holds a NULL number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.operators.joins import not_in
-from martforge.operators.sequence import running_aggregates
 from martforge.sources.tables import read_table
 
 
@@ -58,15 +57,20 @@ def roster_running_count(roster: DataFrame) -> DataFrame:
     """Each row with ``total``: the non-NULL member numbers at or below its own.
 
     Rows with equal numbers share one total (NULL rows get 0).  Counts are taken
-    per number first; the running sum over the distinct numbers uses the
-    range-partitioned operator, so no task holds the whole roster, and the
-    totals are joined back on the number (NULL-safe).
+    per number first, then summed per block of 65,536 numbers; running totals over
+    the blocks and inside each block add up to the result, so no task holds the
+    whole roster.
     """
-    per_number = roster.groupBy("mem_no").agg(F.count("mem_no").alias("_n"))
-    totals = running_aggregates(per_number, [F.col("mem_no").asc_nulls_first()],
-                                {"total": ("sum", F.col("_n"))}).select("mem_no", "total")
-    joined = roster.join(totals, roster["mem_no"].eqNullSafe(totals["mem_no"]), "left")
-    return joined.select(roster["mem_no"], roster["tag"], F.col("total").cast("bigint").alias("total"))
+    per_number = roster.groupBy("mem_no").agg(F.count("mem_no").alias("_n")).where("_n > 0").withColumn(
+        "_block", F.shiftright("mem_no", 16))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = per_number.groupBy("_block").agg(F.sum("_n").alias("_rows")).select(
+        "_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    in_block = Window.partitionBy("_block").orderBy("mem_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = per_number.join(blocks, "_block").select(
+        "mem_no", (F.sum("_n").over(in_block) + F.col("_before")).alias("total"))
+    return roster.join(totals, "mem_no", "left").select(
+        "mem_no", "tag", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"))
 
 
 def _rosters(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
