@@ -4,7 +4,8 @@
     python -m martforge run value_tier_summary /data/dealer --output /data/out/value_tier_summary
 
 Jobs are the ``run_<name>`` functions of the plan and streaming modules; each
-reads the tables it needs from the given folder.  The result is written as
+reads the tables it needs from the given folder.  Jobs that store a mart refuse to
+replace an existing one unless ``--overwrite`` is given.  The result is written as
 Parquet to ``--output`` (which must not exist yet), or shown when no output
 is given.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import pkgutil
 from collections.abc import Callable
 
@@ -45,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("root", help="folder holding the source tables")
     run.add_argument("--output", help="write the result here as Parquet")
+    run.add_argument("--overwrite", action="store_true", help="replace marts that the job has stored before")
     run.add_argument("--master", help="Spark master, when not given by spark-submit")
     args = parser.parse_args(argv)
 
@@ -59,7 +62,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see 'martforge list'")
     from martforge.session import build_session
     spark = build_session(args.master, app_name=f"martforge-{args.job}")
-    result = registry[args.job](spark, args.root)
+    job = registry[args.job]
+    options = {"overwrite": args.overwrite} if "overwrite" in inspect.signature(job).parameters else {}
+    result = job(spark, args.root, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -127,9 +127,47 @@ def stored_sales_mart(spark: SparkSession, root: str) -> DataFrame:
     return store.read(SALES_MART_TABLE)
 
 
-def run_sales_mart_build(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild and store the sales mart (replacing the previous build)."""
-    return build_sales_mart(spark, root, overwrite=True)
+def reconcile_sales_mart(mart: DataFrame, tables: DealerTables) -> DataFrame:
+    """One row that compares a sales mart with its sources, with a ``*_passed``
+    flag per check: every order is there, every matching line is attached, and
+    the revenue is right.
+
+    What the mart should hold is counted without building it: repeats of a
+    product, customer or store are counted per key, and their products give the
+    rows and the revenue of each order.  A failed check is a result, not an error.
+    """
+    def copies(table: DataFrame, key: str, name: str) -> DataFrame:
+        return table.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+    prices = tables.products.groupBy("prod_cd").agg(F.count(F.lit(1)).alias("_listed"), F.sum("price").alias("_price"))
+    lines = (tables.lines.select("order_no", "prod_cd", "quantity").join(prices, "prod_cd", "left")
+             .groupBy("order_no").agg(F.sum(F.coalesce("_listed", F.lit(1))).alias("_lines"),
+                                      F.sum(F.col("quantity") * F.col("_price")).alias("_revenue")))
+    times = F.coalesce("_registered", F.lit(1)) * F.coalesce("_stores", F.lit(1))
+    expected = (tables.orders.select("order_no", "mem_no", "store_cd").join(lines, "order_no", "left")
+                .join(copies(tables.members, "mem_no", "_registered"), "mem_no", "left")
+                .join(copies(tables.stores, "store_cd", "_stores"), "store_cd", "left")
+                .agg(F.count_distinct("order_no").alias("source_orders"),
+                     F.coalesce(F.sum(F.coalesce("_lines", F.lit(1)) * times), F.lit(0)).alias("expected_rows"),
+                     F.coalesce(F.sum(F.col("_revenue") * times), F.lit(0)).cast("decimal(38,2)").alias("expected_revenue")))
+    found = mart.agg(F.count_distinct("order_no").alias("mart_orders"), F.count(F.lit(1)).alias("mart_rows"),
+                     F.coalesce(F.sum("sales_amt"), F.lit(0)).cast("decimal(38,2)").alias("mart_revenue"))
+    # both sides are single rows
+    return found.crossJoin(expected).select(
+        "mart_orders", "source_orders", (F.col("mart_orders") == F.col("source_orders")).alias("orders_passed"),
+        "mart_rows", "expected_rows", (F.col("mart_rows") == F.col("expected_rows")).alias("lines_passed"),
+        "mart_revenue", "expected_revenue",
+        (F.col("mart_revenue") == F.col("expected_revenue")).alias("revenue_passed"))
+
+
+def run_sales_mart_build(spark: SparkSession, root: str, overwrite: bool = True) -> DataFrame:
+    """Build and store the dealer sales mart."""
+    return build_sales_mart(spark, root, overwrite)
+
+
+def run_sales_mart_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the stored sales mart with its source tables."""
+    return reconcile_sales_mart(stored_sales_mart(spark, root), DealerTables.load(spark, root))
 
 
 SALES_MART_SQL = """

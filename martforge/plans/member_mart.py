@@ -104,9 +104,9 @@ def reconcile_member_mart(mart: DataFrame, members: DataFrame, orders: DataFrame
         (stray == 0).alias("non_purchasers_passed"))
 
 
-def run_member_mart_build(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild and store the 2020 member mart (replacing the previous build)."""
-    return build_member_mart(spark, root, 2020, overwrite=True)
+def run_member_mart_build(spark: SparkSession, root: str, overwrite: bool = True) -> DataFrame:
+    """Build and store the 2020 member mart."""
+    return build_member_mart(spark, root, 2020, overwrite)
 
 
 def run_member_mart_reconcile(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import os
 
+import pytest
+
 from martforge import cli
+from martforge.sources.storage import MartExistsError
 from tests.compare import data_dir
 
 
@@ -16,5 +19,9 @@ def test_run_writes_output(spark, scratch, capsys):
     out = os.path.join(scratch, "cli-out")
     assert cli.main(["run", "members_per_gender", data_dir("sf0.001"), "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
+    root = data_dir("sf0.001")
+    assert cli.main(["run", "sales_mart_build", root, "--overwrite"]) == 0
+    with pytest.raises(MartExistsError):
+        cli.main(["run", "sales_mart_build", root])
     assert cli.main(["list"]) == 0
     assert "members_per_gender" in capsys.readouterr().out

@@ -3,9 +3,10 @@ dealer study stores the mart once and every result equals its own job."""
 
 import pytest
 
-from martforge.plans import buyer_profiles, case_study, member_mart, product_growth, purchase_cycle
+from martforge.plans import buyer_profiles, case_study, dealer_mart, member_mart, product_growth, purchase_cycle
 from martforge.plans import retention, value_tiers
 from martforge.sources.storage import MartExistsError, MartStore
+from martforge.sources.tables import DealerTables
 from tests.compare import data_dir, diff
 
 
@@ -53,7 +54,7 @@ def test_member_mart_round_trip(spark):
 
 def test_case_study_results_equal_standalone_jobs(spark):
     root = data_dir("sf0.001")
-    results = case_study.dealer_case_study(spark, root)
+    results = case_study.dealer_case_study(spark, root, overwrite=True)
     standalone = {
         "buyer_profile_by_gender": buyer_profiles.run_buyer_profile_by_gender,
         "buyer_profile_by_year": buyer_profiles.run_buyer_profile_by_year,
@@ -65,8 +66,23 @@ def test_case_study_results_equal_standalone_jobs(spark):
         "store_purchase_cycle": purchase_cycle.run_store_purchase_cycle,
         "brand_growth": product_growth.run_brand_growth,
         "top_growth_models": product_growth.run_top_growth_models,
+        "product_sales": product_growth.run_product_sales,
+        "store_order_dates": purchase_cycle.run_store_order_dates,
     }
     for name, job in standalone.items():
         extra, missing = diff(rows(results[name]), rows(job(spark, root)))
         assert not extra and not missing, name
     assert not spark.catalog.tableExists("tier_assignment")
+    with pytest.raises(MartExistsError):
+        case_study.dealer_case_study(spark, root)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sales_mart_reconciles_with_its_sources(spark, folder):
+    tables = DealerTables.load(spark, data_dir(folder))
+    mart = dealer_mart.mart_from_tables(tables)
+    checks = ["orders_passed", "lines_passed", "revenue_passed"]
+    assert tuple(dealer_mart.reconcile_sales_mart(mart, tables).select(*checks).first()) == (True, True, True)
+    lost = mart.where("sales_amt is not null and order_no is not null").agg({"order_no": "max"}).first()[0]
+    damaged = mart.where(f"order_no is null or order_no <> '{lost}'")
+    assert tuple(dealer_mart.reconcile_sales_mart(damaged, tables).select(*checks).first()) == (False, False, False)
