@@ -21,13 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.columns import unused_name
-from martforge.llm.word_arrays import find_words, mix, pieces, run_hashes, seeds, shingles
+from martforge.llm.word_arrays import find_words, pieces, run_hashes, shingles
 from martforge.sources.storage import freeze
 
 #: Shingles of this many words.
 WIDTH = 5
-#: Passages share a key if they agree in all hash functions of a band.
-BANDS, FUNCTIONS = 2, 2
 #: Times that one document of each key is compared with those of the key that match none yet.
 PIVOT_ROUNDS = 2
 #: Words that one text may have more or fewer than the other before their shingles are out of step.
@@ -38,54 +36,33 @@ _U = np.uint64
 _PLACE = _U((1 << 28) - 1)
 
 
-def compact_windows(hashes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First place, place of the smallest hash and end of each window of ``least`` places or more.
+def shared_run(least: int) -> int:
+    """Shingles in a row that two matching passages of ``least`` shingles have in common at least.
 
-    Only places that hold the smallest hash of some passage of just ``least`` places
-    can have such a window, and so do their parents in the Cartesian tree.  The tree is
-    therefore built over those places alone.
+    One shingle in nine may differ, and a changed word inside a passage costs ``WIDTH - 1``
+    shingles or more, so the equal ones fall into few runs.
     """
-    low = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=_U)
-    span = 1
-    while span < least:
-        step = min(span, least - span)
-        low = np.minimum(low[:-step], low[step:])
-        span += step
-    nodes = low[np.concatenate([[True], low[1:] != low[:-1]])]
-    centres = (nodes & _PLACE).astype(np.int64)
-    first, end = np.zeros(len(nodes), np.int64), np.full(len(nodes), len(hashes))
-    open_nodes: list[int] = []
-    keys, places = nodes.tolist(), centres.tolist()
-    for i, key in enumerate(keys):
-        while open_nodes and keys[open_nodes[-1]] > key:
-            end[open_nodes.pop()] = places[i]
-        if open_nodes:
-            first[i] = places[open_nodes[-1]] + 1
-        open_nodes.append(i)
-    return first, centres, end
+    differing = least // 9
+    return -(-(least - differing) // (differing // (WIDTH - 1) + 1))
 
 
 def passage_keys(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all passages of ``least`` shingles, and for each key a place inside its passages."""
-    keys, places = [], []
-    for band in range(BANDS):
-        firsts, centres, hashes = [], [], []
-        for seed in seeds(FUNCTIONS, family=23 + band):
-            hashed = mix(values ^ seed)
-            first, centre, _ = compact_windows(hashed, least)
-            # passages of the least length that lie in a window start from here on
-            firsts.append(np.maximum(first, centre - least + 1))
-            centres.append(centre)
-            hashes.append(hashed[centre])
-        starts = np.unique(np.concatenate(firsts))
-        key = np.full(len(starts), band, _U)
-        for n in range(FUNCTIONS):
-            window = np.searchsorted(firsts[n], starts, "right") - 1
-            key = mix(key + hashes[n][window])
-            if n == 0:
-                places.append(centres[0][window])
-        keys.append(key)
-    return np.concatenate(keys), np.concatenate(places)
+    """Keys of a text with ``least`` shingles or more, and their places.
+
+    A key is the hash of a third of a shared run.  Of all thirds that start in one run the
+    smallest hash is taken, so texts with a common run have a common key in it.
+    """
+    run = shared_run(least)
+    part = max(1, run // 3)
+    starts = np.arange(len(values) - part + 1)
+    hashes = run_hashes(values, starts, starts + part)
+    low, span = (hashes & ~_PLACE) | starts.astype(_U), 1
+    while span < run - part + 1:
+        step = min(span, run - part + 1 - span)
+        low = np.minimum(low[:-step], low[step:])
+        span += step
+    places = (low[np.concatenate([[True], low[1:] != low[:-1]])] & _PLACE).astype(np.int64)
+    return hashes[places], places
 
 
 def common_passages(text: np.ndarray, other: np.ndarray, places: np.ndarray, other_places: np.ndarray,

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,6 +142,15 @@ def test_repeated_passages_stay_once(spark):
     assert passages.repeated_passages(table.limit(0)).count() == 0
 
 
+def test_every_changed_passage_has_a_common_key():
+    rng = np.random.default_rng(1)
+    for _ in range(2000):
+        text, place = rng.integers(0, 1 << 62, 46).astype(np.uint64), rng.integers(0, 42)
+        changed = text.copy()
+        changed[place:place + 5] += np.uint64(1)
+        assert set(passages.passage_keys(text, 46)[0]) & set(passages.passage_keys(changed, 46)[0])
+
+
 def test_longest_url_rule_wins(spark):
     rules = [("allow", "org", "/"), ("block", "a.org", "/x/"), ("allow", "a.org", "/x/y")]
     urls = ["http://B.A.org/x/z?q", "https://a.org/x/yes", "https://ba.org/x/", "https://a.org", "none", None]
