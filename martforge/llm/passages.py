@@ -1,18 +1,15 @@
 """Passages that stand in more than one document.
 
-Every text is seen as a row of word shingles.  For one hash function, all passages
-whose smallest hash stands at the same shingle form a *compact window*; the windows of
-a text are the wide nodes of the Cartesian tree over its hashes, so a text has few of
-them however many passages it holds.  The windows of several hash functions are
-laid over each other: where they overlap lie the passages that share all their
-smallest hashes.  Equal hashes in two documents make a candidate, which is then
-compared shingle by shingle.
+Every text is seen as a row of word shingles.  Passages that match have a run of
+shingles in common, and the smallest hash of each run is a key of the text, so two
+documents with a common passage have a common key in it.  They are then compared
+shingle by shingle.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.columns import unused_name
-from martforge.llm.word_arrays import find_words, pieces, run_hashes, shingles
+from martforge.llm.word_arrays import find_words, mix, pieces, power_tables, run_hashes, shingles
 from martforge.sources.storage import freeze
 
 #: Shingles of this many words.
@@ -30,6 +27,10 @@ WIDTH = 5
 PIVOT_ROUNDS = 2
 #: Words that one text may have more or fewer than the other before their shingles are out of step.
 SLACK = 4
+#: Shingles that one missing, changed or added word costs a text.
+GAPS = (WIDTH - 1, WIDTH)
+#: Places of one text that are hashed in one go.
+PLACES_AT_ONCE = 1000
 
 _U = np.uint64
 #: Hashes keep their first 36 bits and get the place in the text as the others, so that ties go to the first place.
@@ -159,36 +160,92 @@ def _compare(pairs: DataFrame, texts: DataFrame, least: int) -> DataFrame:
         run, "node long, start long, end long, other long, other_start long, places array<int>")
 
 
-def _equal_passages(candidates: DataFrame, texts: DataFrame, least: int) -> DataFrame:
-    """Passages around the ``place`` of each ``node`` that another node has word for word."""
+def changed_runs(values: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and starts of all runs of ``length`` shingles with a gap of one changed word anywhere inside.
+
+    The gap is left out of the hash, so texts that differ only there have the same one.
+    """
+    power, inverse = power_tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, _U)
+    np.cumsum(values * power[:len(values)], out=sums[1:])
+    own = starts[starts + length <= len(values)]
+    hashes, places = [run_hashes(values, own, own + length)], [own]
+    for gap in GAPS:
+        own = starts[starts + length + gap <= len(values)][:, None]
+        cut = own + np.arange(length)[None, :]
+        left = (sums[cut] - sums[own]) * inverse[own]
+        right = (sums[own + length + gap] - sums[cut + gap]) * inverse[own + gap]
+        hashes.append(mix(left + right).ravel())
+        places.append(np.repeat(own[:, 0], length))
+    return np.concatenate(hashes), np.concatenate(places)
+
+
+def _runs(members: DataFrame, texts: DataFrame, hashes: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """``content``, ``node`` and ``start`` that ``hashes`` finds for the shingles and the places of each node."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             node, places, text = batch.columns
             for i in range(len(batch)):
-                values = text[i].values.to_numpy().view(np.uint32).astype(_U)
-                near = np.zeros(len(values) + 1, np.int64)
-                own = places[i].values.to_numpy()
-                np.add.at(near, np.maximum(own - least + 1, 0), 1)
-                np.add.at(near, own + 1, -1)
-                starts = np.flatnonzero(np.cumsum(near)[:len(values) - least + 1])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(run_hashes(values, starts, starts + least).view(np.int64)),
-                     pa.array(np.full(len(starts), node[i].as_py())), pa.array(starts)], names=["content", "node", "start"])
-
-    around = candidates.groupBy("node").agg(F.collect_set("place").alias("places")).join(texts, "node")
-    passages = freeze(around.select("node", "places", "shingles").mapInArrow(run, "content long, node long, start long"),
-                      "whole-passages")
-    first = passages.groupBy("content").agg(F.min("node").alias("other"), F.max("node").alias("last")).where("other < last")
-    kept = passages.withColumnsRenamed({"node": "other", "start": "other_start"}).join(first, ["content", "other"]).groupBy(
-        "content", "other").agg(F.min("other_start").alias("other_start"))
-    equal = passages.join(kept, "content").where("node > other").withColumn("shift", F.col("other_start") - F.col("start"))
+                values, own = text[i].values.to_numpy().view(np.uint32).astype(_U), places[i].values.to_numpy().astype(np.int64)
+                for first in range(0, len(own), PLACES_AT_ONCE):
+                    content, starts = hashes(values, own[first:first + PLACES_AT_ONCE])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(content.view(np.int64)), pa.array(np.full(len(starts), node[i].as_py())),
+                         pa.array(starts.astype(np.int32))], names=["content", "node", "start"])
+
+    return members.groupBy("node").agg(F.sort_array(F.collect_set("place")).alias("places")).join(texts, "node").select(
+        "node", "places", "shingles").mapInArrow(run, "content long, node long, start int")
+
+
+def _around(places: np.ndarray, size: int, before: int, after: int) -> np.ndarray:
+    """All positions from ``before`` ahead of a place to ``after`` behind it."""
+    near = np.zeros(size + 1, np.int64)
+    np.add.at(near, np.maximum(places - before, 0), 1)
+    np.add.at(near, np.minimum(places + after + 1, size), -1)
+    return np.flatnonzero(np.cumsum(near)[:size])
+
+
+def _equal_passages(passages: DataFrame, least: int) -> DataFrame:
+    """Passages that another node has word for word."""
+    first = passages.groupBy("content").agg(F.min(F.struct("node", "start")).alias("first"), F.max("node").alias("last")).where(
+        "first.node < last").select("content", F.col("first.node").alias("other"), F.col("first.start").alias("other_start"))
+    equal = passages.join(first, "content").where("node > other").withColumn("shift", F.col("other_start") - F.col("start"))
     # passages that start one word after the other are one long passage
     in_text = Window.partitionBy("node", "other", "shift").orderBy("start")
     return (equal.withColumn("run", F.col("start") - F.row_number().over(in_text)).groupBy("node", "other", "shift", "run")
-            .agg(F.min("start").alias("start"), (F.max("start") + least).alias("end"))
+            .agg(F.min("start").cast("long").alias("start"), (F.max("start") + least).cast("long").alias("end"))
             .select("node", "start", "end", "other", (F.col("start") + F.col("shift")).alias("other_start")))
 
 
+def _changed_pairs(members: DataFrame, passages: DataFrame, texts: DataFrame, least: int) -> DataFrame:
+    """Places of nodes that have the same passage but for one changed word.
+
+    Passages with equal words stand for each other, so one of them is enough.  It can only
+    match another if most of its shingles stand in other nodes too.
+    """
+    def every(values: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        near = _around(places, len(values), least - 1, least - 1)
+        return values[near], near
+
+    words = freeze(_runs(members, texts, every).distinct(), "passage-shingles")
+    common = words.groupBy("content").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    ahead = Window.partitionBy("node").orderBy("start").rangeBetween(0, least - 1)
+    in_common = words.join(common, "content", "left_semi").select("node", "start").unionByName(
+        words.join(common, "content", "left_anti").select("node", "start").withColumn("alone", F.lit(1)), allowMissingColumns=True)
+    likely = in_common.withColumn("lone", F.count("alone").over(ahead)).where(F.col("lone") <= least // 9)
+    distinct = passages.groupBy("content").agg(F.min(F.struct("node", "start")).alias("first")).select("first.*")
+    chosen = distinct.join(likely, ["node", "start"], "left_semi").withColumnRenamed("start", "place")
+
+    # of the equal runs that the changes leave, two neighbours are this long together
+    differing = least // 9
+    length = -(-(least - differing) // (differing // (WIDTH - 1) // 2 + 1))
+    runs = _runs(chosen, texts, lambda values, places: changed_runs(values, places, length))
+    first = F.min(F.struct("node", "start")).over(Window.partitionBy("content"))
+    return (runs.withColumn("first", first).where("node > first.node")
+            .groupBy("node", F.col("first.node").alias("other"), (F.col("first.start") - F.col("start")).alias("shift"))
+            .agg(F.min("start").alias("place")).select("node", "other", "place", (F.col("place") + F.col("shift")).alias("other_place")))
+
+
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """Passages of ``least_words`` words or more that another document has too.
 
@@ -203,14 +260,15 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     count as one document.  An empty table gives an empty result.
 
     All documents with the same key are compared with the first of them, and those that
-    don't match it with the first of the rest.  What is left then is grouped by the hashes
-    of whole passages.  So no passage that two documents share word for word is missed,
-    and none needs a comparison of all its documents with each other.
+    don't match it with the first of the rest.  Where some are left then, the passages of
+    all documents with that key are grouped by their hashes, once whole and once without
+    one changed word.  So no passage of the usual 50 words that two documents share is
+    missed, and none needs a comparison of all its documents with each other.
     """
     least = least_words - WIDTH + 1
     keys = _keys(docs, least)
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    rest = freeze(keys.join(shared.select("key"), "key"), "passage-keys")
+    rest = met = freeze(keys.join(shared.select("key"), "key"), "passage-keys")
     texts = freeze(_shingled(_nodes(docs).join(rest.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])),
                    "passage-texts")
     found = None
@@ -222,7 +280,15 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
         found = matches if found is None else found.unionByName(matches)
         settled = matches.select("node", F.explode("places").alias("place")).distinct()
         rest = later.select("key", "node", "place").join(settled, ["node", "place"], "left_anti")
-    found = found.drop("places").unionByName(_equal_passages(rest, texts, least))
+    members = freeze(met.join(rest.select("key").distinct(), "key", "left_semi").select("node", "place").distinct(), "passage-rest")
+
+    def whole(values: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = _around(places, len(values) - least + 1, least - 1, 0)
+        return run_hashes(values, starts, starts + least), starts
+
+    equal = freeze(_runs(members, texts, whole).distinct(), "whole-passages")
+    changed = _compare(_changed_pairs(members, equal, texts, least), texts, least)
+    found = found.unionByName(changed).drop("places").unionByName(_equal_passages(equal, least)).distinct()
 
     ids = docs.select(F.xxhash64("doc_id", "text").alias("node"), "doc_id").join(
         found.select("node").union(found.select("other")).distinct(), "node", "left_semi").distinct()

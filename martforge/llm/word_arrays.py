@@ -40,7 +40,7 @@ def seeds(n: int, family: int = 0) -> np.ndarray:
 _BYTE_VALUES = seeds(256, family=7)
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers
     if len(_powers[0]) < n:
         size = max(n, PIECE_BYTES + 1)
@@ -113,7 +113,7 @@ def find_words(raw: np.ndarray, offsets: np.ndarray, part_of_word: np.ndarray =
     starts, ends = edges[::2], edges[1::2]
     if len(joined):
         starts, ends = np.sort(np.concatenate([starts, joined])), np.sort(np.concatenate([ends, joined]))
-    power, inverse = _power_tables(len(raw) + 1)
+    power, inverse = power_tables(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, _U)
     np.cumsum(_BYTE_VALUES[_LOWER[raw] if lower else raw] * power[:len(raw)], out=sums[1:])
     return Words(mix((sums[ends] - sums[starts]) * inverse[starts]), starts, ends,
@@ -144,7 +144,7 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the runs ``values[start:end]``; equal runs have equal hashes wherever they stand."""
-    power, inverse = _power_tables(len(values) + 1)
+    power, inverse = power_tables(len(values) + 1)
     sums = np.zeros(len(values) + 1, _U)
     np.cumsum(values * power[:len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])

@@ -142,6 +142,25 @@ def test_repeated_passages_stay_once(spark):
     assert passages.repeated_passages(table.limit(0)).count() == 0
 
 
+def test_changing_notices_are_all_found(spark):
+    """A notice with three changing words, made up for the test."""
+    rng, words = random.Random(3), prose(70, 60).split()
+    notices = []
+    for _ in range(150):
+        for place in (12, 30, 47):
+            words[place] = f"name{rng.randrange(6)}"
+        notices.append(words.copy())
+    table = docs(spark, [(i, f"{prose(1000 + i, 20)} {' '.join(notice)} {prose(2000 + i, 20)}") for i, notice in enumerate(notices)])
+    nodes = {row.doc_id: row.node for row in table.select("doc_id", F.xxhash64("doc_id", "text").alias("node")).collect()}
+
+    def near(a, b):
+        same = [a[i:i + 5] == b[i:i + 5] for i in range(56)]
+        return any(sum(same[i:i + 46]) >= 41 for i in range(11))
+
+    wanted = {i for i in nodes if any(nodes[j] < nodes[i] and near(notices[i], notices[j]) for j in nodes)}
+    assert {row.doc_id for row in passages.repeated_passages(table).collect()} == wanted
+
+
 def test_every_changed_passage_has_a_common_key():
     rng = np.random.default_rng(1)
     for _ in range(2000):
