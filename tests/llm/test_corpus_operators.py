@@ -170,6 +170,16 @@ def test_every_changed_passage_has_a_common_key():
         assert set(passages.passage_keys(text, 46)[0]) & set(passages.passage_keys(changed, 46)[0])
 
 
+def test_later_places_of_a_passage_are_found(spark):
+    """Documents that start with most of the passage they hold later, made up for the test."""
+    texts = []
+    for i in range(100):
+        words = prose(5000 + i, 55).split()
+        texts += [(2 * i, " ".join([*words[:40], prose(6000 + i, 30), *words])), (2 * i + 1, " ".join(words))]
+    found = passages.repeated_passages(docs(spark, texts)).collect()
+    assert {row.doc_id // 2 for row in found if row.end - row.start == 55} == set(range(100))
+
+
 def test_longest_url_rule_wins(spark):
     rules = [("allow", "org", "/"), ("block", "a.org", "/x/"), ("allow", "a.org", "/x/y")]
     urls = ["http://B.A.org/x/z?q", "https://a.org/x/yes", "https://ba.org/x/", "https://a.org", "none", None]
