@@ -17,6 +17,8 @@ from martforge.operators.joins import sized_broadcast
 #: Word positions that each seed compares.
 SEEDS = ((0, 1, 3, 6, 8), (0, 2, 3, 7, 8))
 SPAN = 9
+#: A quoted part counts if so many of so many words in a row agree.
+STRETCH, LEAST_EQUAL = 20, 16
 #: Largest number of benchmark hashes that are broadcast (about 40 bytes each); more are shuffled.
 BROADCAST_HASHES = 1_000_000
 
@@ -43,6 +45,31 @@ def _hits(table: DataFrame, key: str, place: str) -> DataFrame:
     return rows.select(key, place, F.explode(F.array(*hashes)).alias("seed"))
 
 
+def _whole_hits(table: DataFrame, key: str, place: str, lengths: list[int]) -> DataFrame:
+    """Like :func:`_hits`, with hashes of all words in a row for each of the lengths."""
+    def hashes(length: int) -> Column:
+        runs = F.transform(F.sequence(F.lit(0), F.size("codes") - length), lambda i: F.struct(
+            i.alias(place), F.xxhash64(F.lit(-length), *[F.get("codes", i + k) for k in range(length)]).alias("seed")))
+        return F.when(F.size("codes") >= length, runs).otherwise(F.array().cast(f"array<struct<{place}: int, seed: bigint>>"))
+
+    coded = table.select(key, F.transform("words", lambda w: F.xxhash64(w)).alias("codes"))
+    return coded.select(key, F.inline(F.flatten(F.array(*map(hashes, lengths)))))
+
+
+def _quoted(offset: Column) -> Column:
+    """Whether a stretch of the item agrees with the document's words at an offset."""
+    def same(i: Column) -> Column:
+        equal = F.when((i >= 0) & (i + offset >= 0), F.get("words", i + offset) == F.get("item", i))
+        return F.coalesce(equal, F.lit(False)).cast("int")
+
+    def step(state: Column, i: Column) -> Column:
+        run = state["run"] + same(i) - same(i - STRETCH)
+        return F.struct(run.alias("run"), F.greatest(state["best"], run).alias("best"))
+
+    start = F.struct(F.lit(0).alias("run"), F.lit(0).alias("best"))
+    return F.aggregate(F.sequence(F.lit(0), F.size("item") - 1), start, step)["best"] >= LEAST_EQUAL
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float = 0.5) -> DataFrame:
     """Pairs of documents and the benchmark items they contain.
 
@@ -52,23 +79,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float = 0.5
     and line breaks make no difference; replaced words only lower the overlap,
     and inserted or missing ones just add an offset.
 
-    Items of fewer than nine words match nothing, since such phrases occur by
-    chance.  Null texts and ids match nothing; repeated rows give one pair with the
+    A pair counts if the overlap is ``least_overlap`` or more, or if the document quotes
+    a part of the item: 16 of 20 words in a row.  Items of fewer than nine words have to
+    stand in the document as a whole, word for word.  Null texts and ids match nothing; repeated rows give one pair with the
     best overlap.
     """
     texts = docs.select("doc_id", _words("text").alias("words")).where("doc_id is not null")
     bare = F.regexp_replace("text", r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
     items = benchmark.select("item_id", _words(bare).alias("words")).where("item_id is not null").distinct()
-    seeds = sized_broadcast(_hits(items, "item_id", "item_place").distinct(), BROADCAST_HASHES)
-    offsets = (_hits(texts, "doc_id", "place").join(seeds, "seed")
+    item_hits, text_hits = _hits(items, "item_id", "item_place"), _hits(texts, "doc_id", "place")
+    short = items.where((F.size("words") < SPAN) & (F.get("words", F.lit(0)) != ""))
+    lengths = sorted(row[0] for row in short.select(F.size("words")).distinct().collect())
+    if lengths:
+        for length in lengths:
+            item_hits = item_hits.unionByName(_whole_hits(short.where(F.size("words") == length), "item_id", "item_place", [length]))
+        text_hits = text_hits.unionByName(_whole_hits(texts, "doc_id", "place", lengths))
+    seeds = sized_broadcast(item_hits.distinct(), BROADCAST_HASHES)
+    offsets = (text_hits.join(seeds, "seed")
                .groupBy("doc_id", "item_id").agg(F.collect_set(F.col("place") - F.col("item_place")).alias("offsets")))
     # the words of an item that equal the document's words at any of the offsets
     matched = F.size(F.filter(F.sequence(F.lit(0), F.size("item") - 1), lambda i: F.exists(
         "offsets", lambda offset: F.when(i + offset >= 0, F.get("words", i + offset)) == F.get("item", i))))
     found = (offsets.join(items.withColumnRenamed("words", "item"), "item_id").join(texts, "doc_id")
              .select("doc_id", "item_id", F.size("item").cast("long").alias("item_words"),
-                     (matched / F.size("item")).alias("overlap")))
-    return (found.where(F.col("overlap") >= least_overlap).groupBy("doc_id", "item_id")
+                     (matched / F.size("item")).alias("overlap"), "offsets", "words", "item"))
+    return (found.where((F.col("overlap") >= least_overlap) | F.exists("offsets", _quoted)).groupBy("doc_id", "item_id")
             .agg(F.max("item_words").alias("item_words"), F.max("overlap").alias("overlap")))
 
 

@@ -90,6 +90,15 @@ def test_leaks_survive_replaced_words(spark):
     assert sorted(row.doc_id for row in decontamination.drop_leaking(table, benchmark).collect()) == [3, 4]
 
 
+def test_quoted_parts_and_short_items_are_leaks(spark):
+    long, part = prose(30, 500), prose(31, 59)
+    quotes = [" ".join(long.split()[150:350]), " ".join(part.split()[20:45]), "so Two, Words here", "two other words", "Two words"]
+    table = docs(spark, [(i, f"{prose(40 + i, 30)} {quote} {prose(50 + i, 30)}") for i, quote in enumerate(quotes)] + [(9, "two words")])
+    benchmark = spark.createDataFrame([(1, long), (2, part), (3, "two words"), (4, "..."), (5, "")], "item_id long, text string")
+    found = {(row.doc_id, row.item_id) for row in decontamination.find_leaks(table, benchmark).collect()}
+    assert found == {(0, 1), (1, 2), (2, 3), (4, 3), (9, 3)}
+
+
 def test_mixture_meets_targets(spark):
     table = docs(spark, [(i, prose(i, 10 + i)) for i in range(60)]).unionByName(
         docs(spark, [(100 + i, prose(i, 5)) for i in range(5)], source=None)).unionByName(docs(spark, [(200, None)]))
