@@ -26,6 +26,10 @@ LONGEST = 3
 #: Most texts of each language that are learned from, and that serve as landmarks.
 TEXTS_PER_LANGUAGE, LANDMARKS_PER_LANGUAGE = 500, 60
 RIDGE = 0.01
+#: Parts that are held out in turn to find the least scores of known languages.
+HELD_OUT = 5
+#: Texts of fewer characters have a least score of their own, since they say less about their language.
+SHORT = 200
 #: Texts that are scored in one matrix product.
 BLOCK = 256
 UNKNOWN = "und"
@@ -66,6 +70,8 @@ class LanguageModel:
 
     languages: list[str]
     weights: np.ndarray
+    #: Least scores of short and of other texts in a known language.
+    least_scores: tuple[float, float] = (0.0, 0.0)
 
     def predict(self, text: Column) -> Column:
         """Struct of ``lang`` and ``score`` (0 to 1) for a text column.
@@ -89,6 +95,37 @@ class LanguageModel:
         return F.pandas_udf(score, "lang string, score double")(lettered)
 
 
+def _learn(sets: np.ndarray, labels: np.ndarray, count: int) -> np.ndarray:
+    """What each n-gram adds to the score of each of ``count`` languages."""
+    landmarks = sets[np.concatenate([np.flatnonzero(labels == n)[:LANDMARKS_PER_LANGUAGE]
+                                     for n in range(count)])]
+    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
+    good = values > 1e-6 * values[-1]
+    root = vectors[:, good] / np.sqrt(values[good])
+    features = (sets @ landmarks.T) @ root
+    # every language weighs the same, however many of its texts are in the sample
+    share = 1 / np.bincount(labels)[labels][:, None]
+    wanted = np.where(labels[:, None] == np.arange(count), 1.0, -1.0)
+    ridge = RIDGE * np.eye(features.shape[1]) / len(landmarks)
+    learned = np.linalg.solve(features.T @ (features * share) + ridge, features.T @ (wanted * share))
+    return (landmarks.T @ (root @ learned)).astype(np.float32)
+
+
+def _least_scores(sets: np.ndarray, labels: np.ndarray, short: np.ndarray, count: int) -> tuple[float, float]:
+    """Lowest scores that short and other texts get in their own language when they were not learned from."""
+    turns, scores = np.arange(len(labels)) % HELD_OUT, np.full(len(labels), np.nan)
+    for turn in range(HELD_OUT):
+        held_out = turns == turn
+        if len(np.unique(labels[~held_out])) < count:
+            return 0.0, 0.0
+        margins = sets[held_out] @ _learn(sets[~held_out], labels[~held_out], count)
+        right = margins.argmax(axis=1) == labels[held_out]
+        scores[held_out] = np.where(right, np.clip((margins.max(axis=1) + 1) / 2, 0, 1), np.nan)
+    known = ~np.isnan(scores)
+    least, other = scores[known].min(initial=1), scores[known & ~short]
+    return float(least), float(other.min() if len(other) else least)
+
+
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from ``text`` and ``lang``.
 
@@ -103,7 +140,8 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
         for texts in batches:
             yield texts.map(lambda text: np.packbits(ngrams(text)).tobytes())
 
-    rows = sample.select("label", F.pandas_udf(places, "binary")("text").alias("places")).collect()
+    rows = sample.select("label", F.length("text").alias("length"),
+                         F.pandas_udf(places, "binary")("text").alias("places")).collect()
     rows.sort(key=lambda row: (row["label"], bytes(row["places"])))
     languages = sorted({row["label"] for row in rows})
     if not rows:
@@ -111,21 +149,17 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     sets = np.array([np.unpackbits(np.frombuffer(row["places"], np.uint8)) for row in rows], np.float32)
     sets /= np.sqrt(np.maximum(1, sets.sum(axis=1, keepdims=True)))
     labels = np.array([languages.index(row["label"]) for row in rows])
-    landmarks = sets[np.concatenate([np.flatnonzero(labels == n)[:LANDMARKS_PER_LANGUAGE]
-                                     for n in range(len(languages))])]
-    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
-    good = values > 1e-6 * values[-1]
-    root = vectors[:, good] / np.sqrt(values[good])
-    features = (sets @ landmarks.T) @ root
-    # every language weighs the same, however many of its texts are in the sample
-    share = 1 / np.bincount(labels)[labels][:, None]
-    wanted = np.where(labels[:, None] == np.arange(len(languages)), 1.0, -1.0)
-    ridge = RIDGE * np.eye(features.shape[1]) / len(landmarks)
-    learned = np.linalg.solve(features.T @ (features * share) + ridge, features.T @ (wanted * share))
-    return LanguageModel(languages, (landmarks.T @ (root @ learned)).astype(np.float32))
+    short = np.array([row["length"] < SHORT for row in rows])
+    return LanguageModel(languages, _learn(sets, labels, len(languages)), _least_scores(sets, labels, short, len(languages)))
+
 
+def drop_unrecognised(docs: DataFrame, model: LanguageModel, least_score: float | None = None) -> DataFrame:
+    """``docs`` without texts in no known language; null texts and texts without letters go too.
 
-def drop_unrecognised(docs: DataFrame, model: LanguageModel, least_score: float = 0.0) -> DataFrame:
-    """``docs`` without texts in no known language; null texts and texts without letters go too."""
+    Unless a least score is given, texts go that score less than any text of a known
+    language that the model was tested with.
+    """
     found = model.predict(F.col("text"))
-    return docs.where((found["lang"] != UNKNOWN) & (found["score"] >= least_score))
+    short, other = model.least_scores if least_score is None else (least_score, least_score)
+    least = F.when(F.length("text") < SHORT, short).otherwise(other)
+    return docs.where((found["lang"] != UNKNOWN) & (found["score"] >= least))

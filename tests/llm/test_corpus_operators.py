@@ -130,6 +130,16 @@ def test_quality_and_language_learn_from_examples(spark):
     assert language_id.drop_unrecognised(odd, model).count() == 0
 
 
+def test_unlearned_languages_go(spark):
+    """Three languages made up for the test, each with letters of its own; the third is not learned."""
+    table = docs(spark, [(i, prose(i, 80)) for i in range(120)]).withColumn("lang", F.concat(F.lit("l"), F.col("doc_id") % 3))
+    for lang, letters in (("l1", "klmnopqrst"), ("l2", "uvwxyzäöüß")):
+        table = table.withColumn("text", F.when(F.col("lang") == lang, F.translate("text", "abcdefghij", letters)).otherwise(F.col("text")))
+    model = language_id.fit_languages(table.where("lang <> 'l2' and doc_id < 90"))
+    kept = [row.lang for row in language_id.drop_unrecognised(table, model).collect()]
+    assert kept.count("l2") == 0 and min(kept.count("l0"), kept.count("l1")) >= 38
+
+
 def test_licences(spark):
     text = "x. All Rights reserved; (c) CC-BY. Released under the\nMIT licence... Released under the MIT License"
     rows = {row.doc_id: row for row in licenses.scan_licenses(docs(spark, [(1, text), (2, None), (3, "all rights")])).collect()}
