@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martforge.llm import decontamination, language_id, licenses, mixture, near_duplicates, passages, quality_votes, url_rules
+from martforge.llm import decontamination, language_id, licenses, mixture, near_duplicates, passages, quality_votes, toxicity, url_rules
 from martforge.llm.samples import sample_labelled
 from martforge.sources.tables import table_path
 
@@ -97,3 +97,18 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that stand in several documents."""
     return passages.repeated_passages(read_corpus_table(spark, root, "documents")).drop("node")
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of two thirds of them.
+
+    ``toxic`` compares the score with the threshold of the document's language.
+    """
+    docs = read_corpus_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = read_corpus_table(spark, root, "labels").select("doc_id", F.col("toxic").alias("label")).where("label is not null")
+    model = toxicity.fit_toxicity(sample_labelled(docs.where(~held_out), labels, others=["lang"]))
+    return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), model.score(F.col("text")).alias("score"),
+                        model.threshold(F.col("lang")).alias("threshold"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")).withColumn("toxic", F.col("score") >= F.col("threshold"))
+            .select("doc_id", "held_out", "score", "predicted", "threshold", "toxic"))
