@@ -7,6 +7,10 @@ Unicode form still count, and a NULL never matches.
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,3 +51,27 @@ def mask_span(col: Column, pos: int, length: int, mask: str) -> Column:
     if length < 0:
         return F.when(F.length(col) < pos, col).otherwise(F.concat(F.substring(col, 1, pos - 1), F.lit(mask)))
     return F.when(F.length(col) < pos, col).otherwise(F.overlay(col, F.lit(mask), pos, length))
+
+
+def composed(col: Column) -> Column:
+    """``col`` in composed Unicode form (NFC), in which an accented letter is one character.
+
+    Spark has no function for it.  Plain ASCII text is composed already and passes by
+    Python, which gets the rest in whole batches.
+    """
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([t and unicodedata.normalize("NFC", t) for t in texts.to_pylist()], pa.string())
+
+    plain = ~col.rlike(r"[^\x00-\x7F]")
+    return F.when(plain, col).otherwise(F.arrow_udf(run, "string")(F.when(~plain, col)))
+
+
+def cleaned(col: Column) -> Column:
+    """``col`` without outer spaces, tabs and line breaks, in lower case and composed; NULL if nothing is left."""
+    return F.nullif(composed(F.lower(F.btrim(col, F.lit(" \t\r\n")))), F.lit(""))
+
+
+def label(col: Column) -> Column:
+    """A brand, model or tag in lower case, without outer spaces."""
+    return F.lower(F.trim(col))

@@ -129,35 +129,27 @@ def stored_sales_mart(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_sales_mart(mart: DataFrame, tables: DealerTables) -> DataFrame:
     """One row that compares a sales mart with its sources, with a ``*_passed``
-    flag per check: every order is there, every matching line is attached, and
-    the revenue is right.
+    flag per check: every order is there, every line of an order is attached
+    once, and the revenue of known products is right.
 
-    What the mart should hold is counted without building it: repeats of a
-    product, customer or store are counted per key, and their products give the
-    rows and the revenue of each order.  A failed check is a result, not an error.
+    Each source line counts once, however often its product, customer or store is
+    repeated, so repeats that multiply the mart's lines and revenue show as failed
+    checks.  A failed check is a result, not an error.
     """
-    def copies(table: DataFrame, key: str, name: str) -> DataFrame:
-        return table.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-
-    prices = tables.products.groupBy("prod_cd").agg(F.count(F.lit(1)).alias("_listed"), F.sum("price").alias("_price"))
-    lines = (tables.lines.select("order_no", "prod_cd", "quantity").join(prices, "prod_cd", "left")
-             .groupBy("order_no").agg(F.sum(F.coalesce("_listed", F.lit(1))).alias("_lines"),
-                                      F.sum(F.col("quantity") * F.col("_price")).alias("_revenue")))
-    times = F.coalesce("_registered", F.lit(1)) * F.coalesce("_stores", F.lit(1))
-    expected = (tables.orders.select("order_no", "mem_no", "store_cd").join(lines, "order_no", "left")
-                .join(copies(tables.members, "mem_no", "_registered"), "mem_no", "left")
-                .join(copies(tables.stores, "store_cd", "_stores"), "store_cd", "left")
-                .agg(F.count_distinct("order_no").alias("source_orders"),
-                     F.coalesce(F.sum(F.coalesce("_lines", F.lit(1)) * times), F.lit(0)).alias("expected_rows"),
-                     F.coalesce(F.sum(F.col("_revenue") * times), F.lit(0)).cast("decimal(38,2)").alias("expected_revenue")))
-    found = mart.agg(F.count_distinct("order_no").alias("mart_orders"), F.count(F.lit(1)).alias("mart_rows"),
-                     F.coalesce(F.sum("sales_amt"), F.lit(0)).cast("decimal(38,2)").alias("mart_revenue"))
-    # both sides are single rows
-    return found.crossJoin(expected).select(
-        "mart_orders", "source_orders", (F.col("mart_orders") == F.col("source_orders")).alias("orders_passed"),
-        "mart_rows", "expected_rows", (F.col("mart_rows") == F.col("expected_rows")).alias("lines_passed"),
-        "mart_revenue", "expected_revenue",
-        (F.col("mart_revenue") == F.col("expected_revenue")).alias("revenue_passed"))
+    def total(amount: F.Column) -> F.Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,2)")
+
+    is_line = F.col("prod_cd").isNotNull() | F.col("quantity").isNotNull()
+    prices = sized_broadcast(tables.products.select("prod_cd", "price").dropDuplicates(["prod_cd"]))
+    lines = (tables.lines.where(is_line).join(tables.orders.select("order_no"), "order_no", "left_semi")
+             .join(prices, "prod_cd", "left")
+             .agg(F.count(F.lit(1)).alias("source_lines"), total(F.col("price") * F.col("quantity")).alias("source_sales")))
+    found = mart.agg(F.count_distinct("order_no").alias("mart_orders"), F.count_if(is_line).alias("mart_lines"),
+                     total(F.col("sales_amt")).alias("mart_sales"))
+    # all sides are single rows
+    sides = tables.orders.agg(F.count_distinct("order_no").alias("source_orders")).crossJoin(lines).crossJoin(found)
+    return sides.select(*[c for what in ("orders", "lines", "sales") for c in (
+        f"source_{what}", f"mart_{what}", (F.col(f"source_{what}") == F.col(f"mart_{what}")).alias(f"{what}_passed"))])
 
 
 def run_sales_mart_build(spark: SparkSession, root: str, overwrite: bool = True) -> DataFrame:
@@ -181,6 +173,22 @@ LEFT JOIN car_stores s ON o.store_cd = s.store_cd
 LEFT JOIN car_products p ON l.prod_cd = p.prod_cd
 """
 
+SALES_MART_RECONCILE_SQL = f"""
+WITH mart AS ({SALES_MART_SQL}),
+p AS (SELECT DISTINCT ON (prod_cd) prod_cd, price FROM car_products),
+l AS (SELECT l.*, p.price FROM car_order_lines l LEFT JOIN p USING (prod_cd)
+      WHERE order_no IN (SELECT order_no FROM car_orders) AND (prod_cd IS NOT NULL OR quantity IS NOT NULL)),
+f AS (SELECT (SELECT COUNT(DISTINCT order_no) FROM car_orders) AS source_orders,
+             (SELECT COUNT(DISTINCT order_no) FROM mart) AS mart_orders, (SELECT COUNT(*) FROM l) AS source_lines,
+             (SELECT COUNT(*) FROM mart WHERE prod_cd IS NOT NULL OR quantity IS NOT NULL) AS mart_lines,
+             (SELECT CAST(COALESCE(SUM(price * quantity), 0) AS DECIMAL(38,2)) FROM l) AS source_sales,
+             (SELECT CAST(COALESCE(SUM(sales_amt), 0) AS DECIMAL(38,2)) FROM mart) AS mart_sales)
+SELECT source_orders, mart_orders, source_orders = mart_orders AS orders_passed,
+       source_lines, mart_lines, source_lines = mart_lines AS lines_passed,
+       source_sales, mart_sales, source_sales = mart_sales AS sales_passed
+FROM f
+"""
+
 #: The sales mart with the dealer age band, as a common table expression.
 PROFILE_CTE_SQL = f"""
 mart AS ({SALES_MART_SQL}),

@@ -8,6 +8,8 @@ register, which keeps members without orders with NULL totals.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +66,23 @@ def stored_member_mart(spark: SparkSession, root: str, year: int = 2020) -> Data
     return store.read(mart_table_name(year))
 
 
+def refresh_member_mart(mart: DataFrame, orders: DataFrame, delivery: DataFrame, year: int = 2020) -> DataFrame:
+    """``mart`` brought up to date after a later ``delivery`` of orders, with ``refreshed`` for the members in it.
+
+    ``orders`` holds all orders, the delivery's included.  Only members with a row in the
+    delivery are computed anew; the other rows of the mart stay as they are.
+    """
+    concerned = delivery.select("mem_no").where("mem_no is not null").distinct()
+    spend = yearly_member_spend(orders.join(concerned, "mem_no", "left_semi"), year)
+    anew = concerned.join(spend, "mem_no", "left").select(
+        "mem_no", F.col("tot_amt").alias("_amt"), F.col("order_counts").alias("_counts"), F.lit(True).alias("refreshed"))
+    joined = mart.join(anew, "mem_no", "left").withColumn("refreshed", F.coalesce("refreshed", F.lit(False)))
+    amount = F.when(F.col("refreshed"), F.col("_amt")).otherwise(F.col("tot_amt"))
+    return joined.select(
+        *MEMBER_COLUMNS, amount.alias("tot_amt"), F.when(F.col("refreshed"), F.col("_counts")).otherwise(F.col("order_counts")).alias("order_counts"),
+        F.when(amount.isNull(), NON_PURCHASER).otherwise(PURCHASER).alias("purchased"), "refreshed")
+
+
 def non_purchaser_orders(mart: DataFrame, orders: DataFrame, year: int = 2020) -> DataFrame:
     """Orders of ``year`` placed by members the mart labels non-purchasers.
 
@@ -114,6 +133,19 @@ def run_member_mart_reconcile(spark: SparkSession, root: str) -> DataFrame:
                                  read_table(spark, root, "shop_orders"), 2020)
 
 
+def run_member_mart_refresh(spark: SparkSession, root: str, overwrite: bool = True) -> DataFrame:
+    """Store the 2020 mart as of November, then bring it up to date with the orders of December.
+
+    Both versions are kept as table ``current_mart_2020``, of which readers see the newest.
+    """
+    members, orders = read_table(spark, root, "shop_members"), read_table(spark, root, "shop_orders")
+    in_december = F.col("order_date").between(dt.date(2020, 12, 1), dt.date(2020, 12, 31))
+    store, name = MartStore.for_source(spark, root), "current_" + mart_table_name(2020)
+    earlier = orders.where(~F.coalesce(in_december, F.lit(False)))
+    mart = store.write(member_mart(members, earlier, 2020), name, overwrite)
+    return store.write(refresh_member_mart(mart, orders, orders.where(in_december), 2020), name, overwrite=True)
+
+
 def run_non_purchaser_orders_check(spark: SparkSession, root: str) -> DataFrame:
     return non_purchaser_orders(stored_member_mart(spark, root, 2020), read_table(spark, root, "shop_orders"), 2020)
 
@@ -154,6 +186,12 @@ SELECT mart_keys, mart_distinct_keys, mart_keys = mart_distinct_keys AS unique_p
 FROM f, s
 """
 
+MEMBER_MART_REFRESH_SQL = f"""
+SELECT *, mem_no IN (SELECT mem_no FROM shop_orders WHERE mem_no IS NOT NULL
+                     AND order_date BETWEEN DATE '2020-12-01' AND DATE '2020-12-31') AS refreshed
+FROM ({MEMBER_MART_SQL})
+"""
+
 NON_PURCHASER_ORDERS_SQL = f"""
 SELECT * FROM shop_orders
 WHERE year(order_date) = 2020

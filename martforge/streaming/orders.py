@@ -70,7 +70,7 @@ def dedup_orders(stream: DataFrame, table_path: str, checkpoint: str,
     return _start(writer, every)
 
 
-def _upsert_batches(updates: DataFrame, table_path: str, checkpoint: str,
+def append_updates(updates: DataFrame, table_path: str, checkpoint: str,
                     every: str | None) -> StreamingQuery | None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn(BATCH_COLUMN, F.lit(batch_id))
@@ -157,15 +157,15 @@ def daily_channel_updates(stream: DataFrame) -> DataFrame:
 
 def maintain_member_spend(stream: DataFrame, table_path: str, checkpoint: str,
                           every: str | None = None) -> StreamingQuery | None:
-    return _upsert_batches(member_spend_updates(stream), table_path, checkpoint, every)
+    return append_updates(member_spend_updates(stream), table_path, checkpoint, every)
 
 
 def maintain_daily_channel_sales(stream: DataFrame, table_path: str, checkpoint: str,
                                  every: str | None = None) -> StreamingQuery | None:
-    return _upsert_batches(daily_channel_updates(stream), table_path, checkpoint, every)
+    return append_updates(daily_channel_updates(stream), table_path, checkpoint, every)
 
 
-def _feed(spark: SparkSession, root: str) -> DataFrame:
+def order_feed(spark: SparkSession, root: str) -> DataFrame:
     """The order feed of a folder of source tables: the files of its
     ``shop_orders`` table, which may be a folder of files or a single file."""
     table = table_path(root, "shop_orders")
@@ -176,27 +176,27 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
     return order_stream(spark, root, file_glob=path.getName())
 
 
-def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+def job_paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
     store = MartStore.for_source(spark, root)
     return store.path(f"streams/{name}/table"), store.path(f"streams/{name}/checkpoint")
 
 
 def run_streaming_order_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Bring the deduplicated order table up to date and return it."""
-    table, checkpoint = _paths(spark, root, "order_dedup")
-    dedup_orders(_feed(spark, root), table, checkpoint)
+    table, checkpoint = job_paths(spark, root, "order_dedup")
+    dedup_orders(order_feed(spark, root), table, checkpoint)
     return spark.read.schema(SCHEMAS["shop_orders"]).parquet(table)
 
 
 def run_streaming_member_spend(spark: SparkSession, root: str) -> DataFrame:
-    table, checkpoint = _paths(spark, root, "member_spend")
-    maintain_member_spend(_feed(spark, root), table, checkpoint)
+    table, checkpoint = job_paths(spark, root, "member_spend")
+    maintain_member_spend(order_feed(spark, root), table, checkpoint)
     return current_rows(spark, table, ["mem_no", "order_year"], ["tot_amt", "order_counts"])
 
 
 def run_streaming_daily_channel_sales(spark: SparkSession, root: str) -> DataFrame:
-    table, checkpoint = _paths(spark, root, "daily_channel_sales")
-    maintain_daily_channel_sales(_feed(spark, root), table, checkpoint)
+    table, checkpoint = job_paths(spark, root, "daily_channel_sales")
+    maintain_daily_channel_sales(order_feed(spark, root), table, checkpoint)
     return current_rows(spark, table, ["order_date", "channel_code"], ["orders", "tot_amt"])
 
 

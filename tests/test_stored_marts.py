@@ -1,6 +1,9 @@
 """Stored marts: write once, refuse silent replacement, read back equal; the
 dealer study stores the mart once and every result equals its own job."""
 
+from dataclasses import replace
+from decimal import Decimal
+
 import pytest
 
 from martforge.plans import buyer_profiles, case_study, dealer_mart, member_mart, product_growth, purchase_cycle
@@ -8,6 +11,7 @@ from martforge.plans import retention, value_tiers
 from martforge.sources.storage import MartExistsError, MartStore
 from martforge.sources.tables import DealerTables
 from tests.compare import data_dir, diff
+from tests.rows import dealer
 
 
 def rows(df):
@@ -77,12 +81,19 @@ def test_case_study_results_equal_standalone_jobs(spark):
         case_study.dealer_case_study(spark, root)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_sales_mart_reconciles_with_its_sources(spark, folder):
-    tables = DealerTables.load(spark, data_dir(folder))
+def test_sales_mart_reconciles_with_its_sources(spark):
+    frames = dealer(spark)
+    tables = DealerTables(*(frames[name] for name in ("members", "orders", "lines", "stores", "products")))
+    checks = ["orders_passed", "lines_passed", "sales_passed"]
     mart = dealer_mart.mart_from_tables(tables)
-    checks = ["orders_passed", "lines_passed", "revenue_passed"]
-    assert tuple(dealer_mart.reconcile_sales_mart(mart, tables).select(*checks).first()) == (True, True, True)
-    lost = mart.where("sales_amt is not null and order_no is not null").agg({"order_no": "max"}).first()[0]
-    damaged = mart.where(f"order_no is null or order_no <> '{lost}'")
-    assert tuple(dealer_mart.reconcile_sales_mart(damaged, tables).select(*checks).first()) == (False, False, False)
+    found = dealer_mart.reconcile_sales_mart(mart, tables).first()
+    assert (found.source_orders, found.source_lines, found.source_sales) == (9, 12, Decimal("1940000000.00"))
+    assert [found[c] for c in checks] == [True, True, True]
+
+    lost = dealer_mart.reconcile_sales_mart(mart.where("order_no <> 4"), tables)
+    assert tuple(lost.select(*checks).first()) == (False, False, False)
+    # a product listed twice doubles its lines and their revenue in the mart, not in the sources
+    twice = replace(tables, products=tables.products.union(tables.products.where("prod_cd = 101")))
+    repeated = dealer_mart.reconcile_sales_mart(dealer_mart.mart_from_tables(twice), twice).first()
+    assert [repeated[c] for c in checks] == [True, False, False]
+    assert repeated.source_sales == found.source_sales and repeated.mart_lines == found.source_lines + 3
