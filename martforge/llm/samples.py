@@ -38,6 +38,7 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, most: int = 8000, others
     keyed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("key")).join(labels, "doc_id")
     texts = freeze(keyed.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.min("label").alias("label")), "labelled")
     parts = int(PARTS * most / max(1, texts.count()))
-    chosen = texts.where(F.pmod("key", F.lit(PARTS)) < parts).select("doc_id", "label", "key")
+    # by other digits than sample_texts looks at, which can then choose among these texts
+    chosen = texts.where(F.pmod(F.shiftright("key", 32), F.lit(PARTS)) < parts).select("doc_id", "label", "key")
     return (docs.join(sized_broadcast(chosen), "doc_id").where(F.xxhash64("text") == F.col("key"))
             .select("text", "label", *others))

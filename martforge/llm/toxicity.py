@@ -218,18 +218,25 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
 
     usable = labelled.where((F.length("text") <= MOST_CHARACTERS) & F.col("label").isin(0, 1))
     sample = sample_texts(usable, TEXTS_PER_LABEL, ["lang"]).select(
-        "label", "lang", F.arrow_udf(hashes, "binary")("text").alias("parts")).collect()
-    sample.sort(key=lambda row: (bytes(row["parts"]), row["label"], row["lang"] or ""))
+        "label", "lang", F.xxhash64("text").alias("key"), F.arrow_udf(hashes, "binary")("text").alias("parts")).collect()
+    sample.sort(key=lambda row: (row["key"], row["label"]))
     labels = np.array([row["label"] for row in sample], float)
     if len(set(labels)) < 2:
         return ToxicityModel(None)
-    parts = [np.frombuffer(row["parts"], np.uint32).reshape(-1, len(BEGINNINGS) + 1) for row in sample]
-    bounds, parts = np.concatenate([[0], np.cumsum([len(p) for p in parts])]), np.concatenate(parts)
+    langs = np.array([row["lang"] or "" for row in sample])
+    width = len(BEGINNINGS) + 1
+    bounds = np.concatenate([[0], np.cumsum([len(row["parts"]) // (4 * width) for row in sample])])
+    parts = np.frombuffer(b"".join(row["parts"] for row in sample), np.uint32).reshape(-1, width)
+    del sample
     texts = np.repeat(np.arange(len(labels)), np.diff(bounds))
-    pairs = np.unique(np.concatenate([part.astype(np.int64) * len(labels) + texts for part in parts.T]))
-    hashed, seen = np.unique(pairs // len(labels), return_counts=True)
-    known = np.concatenate([[0], hashed[(seen >= LEAST_TEXTS) & (hashed > 0)]]).astype(np.uint32)
-    rows = Network(known, np.zeros((0, 0))).rows(parts)
+    # column by column, as equal words have equal hashes in the same column only
+    known = [np.zeros(1, np.uint32)]
+    for part in parts.T:
+        hashed, seen = np.unique(np.unique(part.astype(np.int64) * len(labels) + texts) // len(labels), return_counts=True)
+        known.append(hashed[(seen >= LEAST_TEXTS) & (hashed > 0)].astype(np.uint32))
+    known = np.unique(np.concatenate(known))
+    rows = np.stack([Network(known, np.zeros((0, 0))).rows(part) for part in parts.T], axis=1)
+    del parts
 
     # toxic and other texts are held out in turn, so that both parts have some of either
     turn = np.zeros(len(labels), int)
@@ -241,13 +248,12 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
         return ToxicityModel(train(known, rows, bounds, labels))
     lengths = np.diff(bounds)
     first = train(known, rows[~words], np.concatenate([[0], np.cumsum(lengths[~held])]), labels[~held])
-    scores = first.score(rows[words], np.concatenate([[0], np.cumsum(lengths[held])]))
+    scores = np.concatenate([first.score(rows[bounds[i]:bounds[i + 1]], np.array([0, lengths[i]])) for i in np.flatnonzero(held)])
     # few toxic texts say little about the threshold, which then stays near even odds
     usual, thresholds = best_threshold(scores, tested) * tested.sum() / (tested.sum() + LEAST_LABELLED), {}
     shift = np.log(THRESHOLD / (1 - THRESHOLD)) - usual
-    langs = np.array([row["lang"] or "" for row in sample])[held]
     for lang in sorted(set(langs) - {""}):
-        own = langs == lang
+        own = langs[held] == lang
         if min(tested[own].sum(), (1 - tested[own]).sum()) >= LEAST_LABELLED:
             thresholds[lang] = float(1 / (1 + np.exp(-best_threshold(scores[own], tested[own]) - shift)))
     return ToxicityModel(train(known, rows, bounds, labels), float(shift), thresholds)
