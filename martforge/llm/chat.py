@@ -23,8 +23,9 @@ END = "</turn>"
 _NAMES = "|".join(role.capitalize() for role in ROLES)
 _HEADER = re.compile(rf'### (?:({_NAMES})|("(?:[^"\\]|\\.)*")): ')
 _CONTROL = re.compile(rf'### (?:(?:{_NAMES}): |")|{END}')
-_BEFORE_CONTROL = re.compile(rf"(\\*)({_CONTROL.pattern})|(\\+)\Z")
-_ESCAPES = re.compile(rf"(\\+)({_CONTROL.pattern}|\Z)")
+# both start at the first of several backslashes only, so that long runs of them take no longer than other text
+_BEFORE_CONTROL = re.compile(rf"(?<!\\)(?:(\\*)({_CONTROL.pattern})|(\\+)\Z)")
+_ESCAPES = re.compile(rf"(?<!\\)(\\+)({_CONTROL.pattern}|\Z)")
 
 
 def escape(text: str) -> str:
@@ -62,9 +63,10 @@ def read_turns(text: str) -> list[tuple[str, str, int, int]]:
         start = end = header.end()
         place = len(text)
         for control in _CONTROL.finditer(text, start):
-            end = control.start()
-            before = text[start:end]
-            if (len(before) - len(before.rstrip("\\"))) % 2 == 0:
+            end = first = control.start()
+            while first > start and text[first - 1] == "\\":
+                first -= 1
+            if (end - first) % 2 == 0:
                 place = control.end() + 1 if control[0] == END else end
                 break
         else:
