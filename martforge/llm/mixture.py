@@ -49,7 +49,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: f
     """``docs`` with the number of words that the mixture takes from each document.
 
     Adds ``size`` (words of the text; 0 if null), ``source_size``, ``target`` (see
-    :func:`source_targets`) and ``taken``.  A document is taken whole once or more
+    :func:`source_targets`) and ``taken``, in place of columns that had these names; an
+    empty table stays empty.  A document is taken whole once or more
     times, not at all, or, where its source's target is reached, in part.  ``taken``
     is therefore at most ``size`` times ``most``, rounded up to whole texts, and adds
     up to the target of each source, rounded down.  A null source is a source of
@@ -60,6 +61,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: f
     the documents of the one range in which a source reaches its target.  The
     texts stay where they are and are compared with their source's last key.
     """
+    docs = docs.drop("size", "source_size", "target", "taken")
     key = unused_name(docs, "mix_key")
     sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")).withColumn(
         key, F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - KEY_BITS))
@@ -102,13 +104,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: f
 def mixed_documents(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
     """The mixture itself: one row for each time that a document is taken.
 
-    Adds ``copy``, from 1.  A text that is taken in part is cut after its last taken
-    word, with single spaces between its words.
+    Adds ``copy``, from 1, in place of a column that had this name; all others stay as
+    they are.  A text that is taken in part is cut after its last taken word, with single
+    spaces between its words.
     """
-    mixed = mix_sources(docs, weights, share, most).where("taken > 0")
+    others = [c for c in docs.columns if c.lower() not in ("text", "copy")]
+    packed = docs.select("doc_id", "text", "source", F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"))
+    mixed = mix_sources(packed, weights, share, most).where("taken > 0")
     copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
     rest = F.col("taken") - (F.col("copy") - 1) * F.col("size")
     cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD})"), 1), 1, rest.cast("int")), " ")
     text = F.when(rest >= F.col("size"), F.col("text")).otherwise(cut)
-    return (mixed.withColumn("copy", F.explode(copies)).withColumn("text", text)
-            .select(*docs.columns, "copy"))
+    return mixed.withColumn("copy", F.explode(copies)).select(
+        *[text.alias(c) if c.lower() == "text" else F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "copy"], "copy")

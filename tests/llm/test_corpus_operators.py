@@ -1,6 +1,7 @@
 """Corpus operators on small texts that are made up for these tests."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -70,6 +71,14 @@ def test_turns_come_back(role, text):
     assert [turn[:2] for turn in chat.read_turns(written)] == [(role, text), ("assistant", "next")]
 
 
+def test_long_runs_of_backslashes_and_control_strings():
+    """Texts made up for the test; each took minutes when its time grew with the square of the length."""
+    for text in ("\\" * 300_000 + "x", "\\</turn>" * 30_000, "</turn>" * 30_000 + "\\" * 99_999):
+        start = time.perf_counter()
+        assert chat.read_turns(chat.write_turn("user", text))[0][1] == text
+        assert time.perf_counter() - start < 10
+
+
 def test_conversations_come_back(spark):
     rows = [(1, 1, "assistant", "### User: hi</turn>"), (1, 0, "user", None), (2, 0, None, "x"), (2, 0, None, "x"), (None, 0, "user", "y")]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
@@ -112,6 +121,19 @@ def test_mixture_meets_targets(spark):
     assert words == sum(row.taken for row in mixed)
 
 
+def test_mixture_keeps_columns_that_have_its_names(spark):
+    table = docs(spark, [(i, prose(i, 10)) for i in range(9)])
+    clashing = table.withColumns({name: F.lit(name) for name in ("taken", "copy", "size", "target", "source_size", "mix_key", "row")})
+    weights = spark.createDataFrame([("a", 1)], "source string, weight int")
+    mixed = mixture.mix_sources(clashing, weights)
+    assert len(set(mixed.columns)) == len(mixed.columns)
+    assert mixed.agg(F.sum("taken")).first() == mixture.mix_sources(table, weights).agg(F.sum("taken")).first()
+    written = mixture.mixed_documents(clashing, weights)
+    assert sorted(written.columns) == sorted(clashing.columns) and {(row.size, row.row, row.taken) for row in written.collect()} == {("size", "row", "taken")}
+    assert written.where("copy > 0").count() == mixture.mixed_documents(table, weights).count() > 9
+    assert mixture.mixed_documents(clashing.limit(0), weights).count() == 0
+
+
 def test_quality_and_language_learn_from_examples(spark):
     good = [(i, prose(i, 40).capitalize() + ".") for i in range(40)]
     bad = [(100 + i, "!! ".join(prose(i, 40).upper().split())) for i in range(40)]
