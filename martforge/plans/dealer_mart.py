@@ -87,6 +87,22 @@ def per_registration(per_buyer: DataFrame, members: DataFrame, columns: Sequence
                            for c in per_buyer.columns])
 
 
+def product_lines(tables: DealerTables) -> DataFrame:
+    """Order lines with ``order_date``, ``brand`` and ``model``, whose ``quantity`` and ``sales_amt`` add up as in the sales mart.
+
+    The mart repeats a line for each register row of its buyer.  Here each order carries
+    that number to its lines, and amounts are multiplied by it.  So only orders are
+    shuffled by customer, and lines once, by order number.
+    """
+    registered = tables.members.groupBy("mem_no").agg(F.count(F.lit(1)).alias("_registered"))
+    orders = tables.orders.select("order_no", "mem_no", "order_date").join(registered, "mem_no", "left").select(
+        "order_no", "order_date", F.coalesce("_registered", F.lit(1)).alias("_times"))
+    product_dim = sized_broadcast(tables.products.select("prod_cd", "brand", "model", "price"))
+    quantity = F.col("quantity") * F.col("_times")
+    return (orders.join(tables.lines.select("order_no", "prod_cd", "quantity"), "order_no", "left").join(product_dim, "prod_cd", "left")
+            .select("order_date", "brand", "model", quantity.alias("quantity"), (F.col("price") * quantity).alias("sales_amt")))
+
+
 def order_buyers(orders: DataFrame, members: DataFrame) -> DataFrame:
     """Orders with their buyers' profile: ``order_no, mem_no, order_date,
     store_cd, gender, age``.

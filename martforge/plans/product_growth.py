@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.dates import in_years
 from martforge.functions.money import growth
-from martforge.plans.dealer_mart import SALES_MART_SQL, mart_from_tables
+from martforge.plans.dealer_mart import SALES_MART_SQL, product_lines
 from martforge.sources.tables import DealerTables
 
 
@@ -62,11 +62,11 @@ def top_growth_models(growths: DataFrame, k: int = 2) -> DataFrame:
 
 
 def _by_year(spark: SparkSession, root: str) -> DataFrame:
-    return product_sales_by_year(mart_from_tables(DealerTables.load(spark, root)))
+    return product_sales_by_year(product_lines(DealerTables.load(spark, root)))
 
 
 def run_product_sales(spark: SparkSession, root: str) -> DataFrame:
-    return product_sales(mart_from_tables(DealerTables.load(spark, root)))
+    return product_sales(product_lines(DealerTables.load(spark, root)))
 
 
 def run_product_sales_by_year(spark: SparkSession, root: str) -> DataFrame:

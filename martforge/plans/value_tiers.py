@@ -7,6 +7,8 @@ twice; ``frequency="orders"`` counts distinct orders instead.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,14 +33,17 @@ def tier_base(mart: DataFrame, first_year: int = 2020, last_year: int = 2021,
             .agg(F.sum("sales_amt").alias("tot_amt"), freq.alias("tot_fr")))
 
 
-def assign_tiers(members: DataFrame, base: DataFrame, tiers=VALUE_TIERS) -> DataFrame:
+def assign_tiers(members: DataFrame, base: DataFrame, tiers=VALUE_TIERS, repeated: Sequence[str] = ()) -> DataFrame:
     """Every register row with its buyer's spend, frequency and ``segmentation``.
 
     Customers with no purchase have NULL totals and fall to the last tier;
-    buyers unknown to the register do not appear.
+    buyers unknown to the register do not appear.  Columns of ``base`` named in
+    ``repeated`` hold each order line once; they are multiplied by the buyer's number of
+    register rows, which are counted where they meet the totals.
     """
-    return (members.select(*MEMBER_COLUMNS)
-            .join(base, "mem_no", "left")
+    joined = members.select(*MEMBER_COLUMNS).join(base, "mem_no", "left")
+    times = F.count(F.lit(1)).over(Window.partitionBy("mem_no"))
+    return (joined.withColumns({c: (F.col(c) * times).cast(base.schema[c].dataType) for c in repeated})
             .withColumn("segmentation", value_tier(F.col("tot_amt"), F.col("tot_fr"), tiers)))
 
 
@@ -95,18 +100,15 @@ def tier_migration(members: DataFrame, mart: DataFrame, base_year: int = 2020,
                          (tier_base_col != tier_next_col).alias("moved"))
 
 
-def _base(tables: DealerTables, frequency: str = "lines") -> DataFrame:
-    repeated = ["tot_amt", "tot_fr"] if frequency == "lines" else ["tot_amt"]
-    return per_registration(tier_base(order_lines(tables), frequency=frequency), tables.members, repeated)
-
-
 def _tiered(spark: SparkSession, root: str, frequency: str = "lines") -> DataFrame:
     tables = DealerTables.load(spark, root)
-    return assign_tiers(tables.members, _base(tables, frequency))
+    base = tier_base(order_lines(tables), frequency=frequency)
+    return assign_tiers(tables.members, base, repeated=["tot_amt", "tot_fr"] if frequency == "lines" else ["tot_amt"])
 
 
 def run_value_tier_base(spark: SparkSession, root: str) -> DataFrame:
-    return _base(DealerTables.load(spark, root))
+    tables = DealerTables.load(spark, root)
+    return per_registration(tier_base(order_lines(tables)), tables.members, ["tot_amt", "tot_fr"])
 
 
 def run_value_tier_assignment(spark: SparkSession, root: str) -> DataFrame:
