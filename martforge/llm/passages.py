@@ -161,25 +161,35 @@ def _compare(pairs: DataFrame, texts: DataFrame, least: int) -> DataFrame:
 
 
 def changed_runs(values: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and starts of all runs of ``length`` shingles with a gap of one changed word anywhere inside.
+    """Hashes and starts of runs that two texts have in common if one changed word parts ``length`` equal shingles.
 
-    The gap is left out of the hash, so texts that differ only there have the same one.
+    The gap is left out of the hash, so texts that differ only there have the same one.  The run
+    is a little shorter than ``length``, which leaves it room to end at either side of the gap:
+    gaps a few shingles apart are then enough to meet a changed word at any place.
     """
+    step = gap_step(length)
+    length -= step - 1
     power, inverse = power_tables(len(values) + 1)
     sums = np.zeros(len(values) + 1, _U)
     np.cumsum(values * power[:len(values)], out=sums[1:])
     own = starts[starts + length <= len(values)]
     hashes, places = [run_hashes(values, own, own + length)], [own]
+    before = np.arange(step, length, step)
     for gap in GAPS:
         own = starts[starts + length + gap <= len(values)][:, None]
-        cut = own + np.arange(length)[None, :]
+        cut = own + before[None, :]
         left = (sums[cut] - sums[own]) * inverse[own]
         right = (sums[own + length + gap] - sums[cut + gap]) * inverse[own + gap]
-        hashes.append(mix(left + right).ravel())
-        places.append(np.repeat(own[:, 0], length))
+        hashes.append(mix(left + right + before.astype(_U)).ravel())
+        places.append(np.repeat(own[:, 0], len(before)))
     return np.concatenate(hashes), np.concatenate(places)
 
 
+def gap_step(length: int) -> int:
+    """Shingles from one gap to the next in runs that leave out a changed word."""
+    return max(1, length // 6)
+
+
 def _runs(members: DataFrame, texts: DataFrame, hashes: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """``content``, ``node`` and ``start`` that ``hashes`` finds for the shingles and the places of each node."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,7 +249,8 @@ def _changed_pairs(members: DataFrame, passages: DataFrame, texts: DataFrame, le
     # of the equal runs that the changes leave, two neighbours are this long together
     differing = least // 9
     length = -(-(least - differing) // (differing // (WIDTH - 1) // 2 + 1))
-    runs = _runs(chosen, texts, lambda values, places: changed_runs(values, places, length))
+    runs = _runs(chosen, texts, lambda values, places: changed_runs(
+        values, _around(places, len(values), 0, gap_step(length) - 1), length))
     first = F.min(F.struct("node", "start")).over(Window.partitionBy("content"))
     return (runs.withColumn("first", first).where("node > first.node")
             .groupBy("node", F.col("first.node").alias("other"), (F.col("first.start") - F.col("start")).alias("shift"))
