@@ -23,6 +23,8 @@ from martforge.sources.storage import freeze
 
 #: Shingles of this many words.
 WIDTH = 5
+#: Fewest words of a passage; the hashes of shorter ones would be too alike.
+LEAST_WORDS = 2 * WIDTH
 #: Times that one document of each key is compared with those of the key that match none yet.
 PIVOT_ROUNDS = 2
 #: Words that one text may have more or fewer than the other before their shingles are out of step.
@@ -121,17 +123,21 @@ def _keys(docs: DataFrame, least: int) -> DataFrame:
 
 
 def _shingled(texts: DataFrame) -> DataFrame:
-    """``node`` and the shingles of its text, as 32-bit hashes."""
+    """``node`` and the shingles of its text, as 16-bit hashes.
+
+    Whole texts travel to every comparison, so they are kept small.  What is compared or
+    hashed are always many shingles in a row.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, raw, offsets in pieces(batch.column(1)):
                 values, bounds = shingles(find_words(raw, offsets), WIDTH)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(bounds) - 1),
-                     pa.ListArray.from_arrays(bounds.astype(np.int32), (values >> _U(32)).astype(np.uint32).view(np.int32))],
+                     pa.ListArray.from_arrays(bounds.astype(np.int32), (values >> _U(48)).astype(np.uint16).view(np.int16))],
                     names=["node", "shingles"])
 
-    return texts.mapInArrow(run, "node long, shingles array<int>")
+    return texts.mapInArrow(run, "node long, shingles array<smallint>")
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, least: int) -> DataFrame:
@@ -196,7 +202,7 @@ def _runs(members: DataFrame, texts: DataFrame, hashes: Callable[[np.ndarray, np
         for batch in batches:
             node, places, text = batch.columns
             for i in range(len(batch)):
-                values, own = text[i].values.to_numpy().view(np.uint32).astype(_U), places[i].values.to_numpy().astype(np.int64)
+                values, own = text[i].values.to_numpy().view(np.uint16).astype(_U), places[i].values.to_numpy().astype(np.int64)
                 for first in range(0, len(own), PLACES_AT_ONCE):
                     content, starts = hashes(values, own[first:first + PLACES_AT_ONCE])
                     yield pa.RecordBatch.from_arrays(
@@ -231,23 +237,24 @@ def _changed_pairs(members: DataFrame, passages: DataFrame, texts: DataFrame, le
     """Places of nodes that have the same passage but for one changed word.
 
     Passages with equal words stand for each other, so one of them is enough.  It can only
-    match another if most of its shingles stand in other nodes too.
+    match another if most of its shingles, taken by twos, stand in other nodes too.
     """
     def every(values: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         near = _around(places, len(values), least - 1, least - 1)
-        return values[near], near
+        return run_hashes(values, near, np.minimum(near + 2, len(values))), near
 
+    differing = least // 9
     words = freeze(_runs(members, texts, every).distinct(), "passage-shingles")
     common = words.groupBy("content").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    ahead = Window.partitionBy("node").orderBy("start").rangeBetween(0, least - 1)
+    ahead = Window.partitionBy("node").orderBy("start").rangeBetween(0, least - 2)
     in_common = words.join(common, "content", "left_semi").select("node", "start").unionByName(
         words.join(common, "content", "left_anti").select("node", "start").withColumn("alone", F.lit(1)), allowMissingColumns=True)
-    likely = in_common.withColumn("lone", F.count("alone").over(ahead)).where(F.col("lone") <= least // 9)
+    likely = in_common.withColumn("lone", F.count("alone").over(ahead)).where(
+        F.col("lone") <= differing + differing // (WIDTH - 1))
     distinct = passages.groupBy("content").agg(F.min(F.struct("node", "start")).alias("first")).select("first.*")
     chosen = distinct.join(likely, ["node", "start"], "left_semi").withColumnRenamed("start", "place")
 
     # of the equal runs that the changes leave, two neighbours are this long together
-    differing = least // 9
     length = -(-(least - differing) // (differing // (WIDTH - 1) // 2 + 1))
     runs = _runs(chosen, texts, lambda values, places: changed_runs(
         values, _around(places, len(values), 0, gap_step(length) - 1), length))
@@ -276,6 +283,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     one changed word.  So no passage of the usual 50 words that two documents share is
     missed, and none needs a comparison of all its documents with each other.
     """
+    if least_words < LEAST_WORDS:
+        raise ValueError(f"passages have {LEAST_WORDS} words or more")
     least = least_words - WIDTH + 1
     keys = _keys(docs, least)
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
