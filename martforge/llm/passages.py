@@ -178,7 +178,9 @@ def changed_runs(values: np.ndarray, starts: np.ndarray, length: int) -> tuple[n
     power, inverse = power_tables(len(values) + 1)
     sums = np.zeros(len(values) + 1, _U)
     np.cumsum(values * power[:len(values)], out=sums[1:])
-    own = starts[starts + length <= len(values)]
+    # where the changed word is one of the first, the run starts behind it
+    own = _around(starts, len(values), 0, WIDTH)
+    own = own[own + length <= len(values)]
     hashes, places = [run_hashes(values, own, own + length)], [own]
     before = np.arange(step, length, step)
     for gap in GAPS:
@@ -274,6 +276,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     space; A-Z are folded to lower case.  Passages count as the same if at least 80 % of
     their five-word shingles are shared.
 
+    ``least_words`` below 10 is an error: the hashes of such short passages would be too alike.
     Null, empty and short texts have no passages.  Rows that repeat a document exactly
     count as one document.  An empty table gives an empty result.
 

@@ -211,6 +211,23 @@ def test_every_changed_passage_has_a_common_key():
         assert set(passages.passage_keys(text, 46)[0]) & set(passages.passage_keys(changed, 46)[0])
 
 
+def test_a_changed_word_leaves_a_common_run_wherever_it_stands():
+    text = np.random.default_rng(2).integers(0, 1 << 16, 46).astype(np.uint64)
+    starts = np.arange(passages.gap_step(41))
+    for place in range(42):
+        replaced = text.copy()
+        replaced[place:place + 5] += np.uint64(1)
+        # without the word, four shingles around its place are new instead of five
+        missing = np.concatenate([text[:place], text[place:place + 4] + np.uint64(1), text[place + 5:]])
+        runs = [set(passages.changed_runs(values, starts, 41)[0]) for values in (text, replaced, missing)]
+        assert runs[0] & runs[1] and runs[0] & runs[2]
+
+
+def test_passages_have_a_least_length(spark):
+    with pytest.raises(ValueError, match="10 words or more"):
+        passages.repeated_passages(docs(spark, [(1, "a b c")]), least_words=9)
+
+
 def test_later_places_of_a_passage_are_found(spark):
     """Documents that start with most of the passage they hold later, made up for the test."""
     texts = []
