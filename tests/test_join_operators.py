@@ -4,6 +4,8 @@ returns the same rows."""
 from pyspark.sql import functions as F
 
 from martforge.operators.joins import not_in, pair_with_pinned, single_value_lookup, sized_broadcast
+from martforge.plans import member_orders
+from martforge.sources.tables import SCHEMAS
 
 
 def plan(df) -> str:
@@ -38,3 +40,16 @@ def test_single_value_lookup_ignores_repeats_nobody_asks_for(spark):
     right = spark.createDataFrame([(1, "x"), (2, "y"), (2, "z")], "k long, v string")
     got = dict(map(tuple, single_value_lookup(left, right, "k", ["v"]).collect()))
     assert got == {1: "x", None: None, 3: None}
+
+
+def sorts_orders(df) -> bool:
+    return "SortMergeJoin" in plan(df)
+
+
+def tables(spark):
+    return [spark.createDataFrame([], SCHEMAS[name]) for name in ("shop_orders", "shop_members")]
+
+
+def test_member_order_pairs_do_not_sort_the_orders(spark):
+    orders, members = tables(spark)
+    assert not sorts_orders(member_orders.member_order_pairs(members, orders))
