@@ -53,3 +53,7 @@ def tables(spark):
 def test_member_order_pairs_do_not_sort_the_orders(spark):
     orders, members = tables(spark)
     assert not sorts_orders(member_orders.member_order_pairs(members, orders))
+
+
+def test_order_member_view_does_not_sort_the_orders(spark):
+    assert not sorts_orders(member_orders.order_member_view(spark, *tables(spark)))
