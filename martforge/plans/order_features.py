@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from martforge.functions.dates import age_in_days, calendar_features, period_diff, year_month
 from martforge.functions.money import fee, ratio
 from martforge.functions.text import mask_span, position_ignoring_case
+from martforge.operators.joins import hashed
 from martforge.sources.tables import read_table
 
 #: Fixed reporting date for order ages (an argument, never the clock).
@@ -54,7 +55,7 @@ def member_tenure_months(orders: DataFrame, members: DataFrame) -> DataFrame:
     """Calendar months from the buyer's joining to each order (negative when
     they joined later); every register row of the buyer gives a row."""
     joined = orders.select("order_no", "mem_no", "order_date").join(
-        members.select("mem_no", "join_date"), "mem_no", "left")
+        hashed(members.select("mem_no", "join_date")), "mem_no", "left")
     return joined.select("order_no", "mem_no", "order_date", "join_date",
                          period_diff(year_month(F.col("order_date")), year_month(F.col("join_date")))
                          .alias("tenure_months"))

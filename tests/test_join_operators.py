@@ -4,7 +4,7 @@ returns the same rows."""
 from pyspark.sql import functions as F
 
 from martforge.operators.joins import not_in, pair_with_pinned, single_value_lookup, sized_broadcast
-from martforge.plans import member_orders
+from martforge.plans import member_orders, order_features
 from martforge.sources.tables import SCHEMAS
 
 
@@ -57,3 +57,7 @@ def test_member_order_pairs_do_not_sort_the_orders(spark):
 
 def test_order_member_view_does_not_sort_the_orders(spark):
     assert not sorts_orders(member_orders.order_member_view(spark, *tables(spark)))
+
+
+def test_tenure_does_not_sort_the_orders(spark):
+    assert not sorts_orders(order_features.member_tenure_months(*tables(spark)))
