@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from martforge.functions.dates import age_in_days, calendar_features, period_diff, year_month
 from martforge.functions.money import fee, ratio
 from martforge.functions.text import mask_span, position_ignoring_case
+from martforge.operators.grouping import spread_by
 from martforge.operators.joins import hashed
 from martforge.sources.tables import read_table
 
@@ -31,9 +32,9 @@ def order_fees(orders: DataFrame, rate: str = "0.1", target: int = 100_000) -> D
 
 def member_average_order_value(orders: DataFrame) -> DataFrame:
     """Spend, orders with an amount, and spend per such order, per buyer."""
-    per_buyer = orders.groupBy("mem_no").agg(
-        F.sum("sales_amt").alias("tot_amt"),
-        F.count_distinct(F.when(F.col("sales_amt").isNotNull(), F.col("order_no"))).alias("orders"))
+    paid = orders.select("mem_no", "sales_amt", F.when(F.col("sales_amt").isNotNull(), F.col("order_no")).alias("order_no"))
+    per_buyer = spread_by(paid, "mem_no", "order_no").groupBy("mem_no").agg(
+        F.sum("sales_amt").alias("tot_amt"), F.count_distinct("order_no").alias("orders"))
     return per_buyer.withColumn("avg_order_amt", ratio(F.col("tot_amt"), F.col("orders")))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.bands import age_segment, age_segment_sql
 from martforge.functions.text import equals_ignoring_case
+from martforge.operators.grouping import spread_by
 from martforge.sources.tables import read_table
 
 #: log2 of the HyperLogLog sketch buckets: 2**14 buckets give a relative
@@ -79,9 +80,9 @@ def members_per(members: DataFrame, column: str) -> DataFrame:
 
 def member_first_last_order(orders: DataFrame) -> DataFrame:
     """First and last order date and distinct orders of every buyer."""
-    return orders.groupBy("mem_no").agg(F.min("order_date").alias("first_order_date"),
-                                        F.max("order_date").alias("last_order_date"),
-                                        F.count_distinct("order_no").alias("orders"))
+    return spread_by(orders, "mem_no", "order_no").groupBy("mem_no").agg(
+        F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"),
+        F.count_distinct("order_no").alias("orders"))
 
 
 def yearly_buyer_counts(orders: DataFrame) -> DataFrame:
