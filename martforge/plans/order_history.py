@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.money import ratio
+from martforge.operators.grouping import spread_by
 from martforge.sources.tables import read_table
 
 #: Order numbers that differ only in their last 16 bits form a block.
@@ -94,7 +95,7 @@ def member_running_stats(orders: DataFrame) -> DataFrame:
     buyer's window by the number of calendar days; the running values are
     then joined back to the order rows.
     """
-    per_day = orders.groupBy("mem_no", "order_date").agg(
+    per_day = spread_by(orders, "mem_no", "order_date").groupBy("mem_no", "order_date").agg(
         F.count("sales_amt").alias("_count"), F.sum("sales_amt").alias("_sum"),
         F.max("sales_amt").alias("_max"), F.min("sales_amt").alias("_min"))
     upto = (Window.partitionBy("mem_no").orderBy(*_by_date())

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from martforge.operators.grouping import without_copies
-from martforge.plans import retail_reports
+from martforge.plans import order_history, retail_reports
 from martforge.sources.tables import SCHEMAS
 
 DAY = dt.date(2020, 5, 1)
@@ -34,3 +34,10 @@ def test_first_last_order_deals_out_first(orders):
     df = retail_reports.member_first_last_order(orders)
     assert not groups_before_dealing(df)
     assert sorted(map(tuple, df.collect()), key=str) == [(7, DAY, DAY, 2), (None, DAY, DAY, 1)]
+
+
+def test_running_stats_deal_out_first(spark, orders):
+    df = order_history.member_running_stats(orders)
+    assert not groups_before_dealing(df)
+    assert sorted((r.order_no, r.running_count, r.running_sum) for r in df.collect()) == [
+        (1, 2, Decimal("10.00")), (1, 2, Decimal("10.00")), (2, 0, None), (3, 1, Decimal("2.00"))]
