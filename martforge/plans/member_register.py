@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.dates import in_years
 from martforge.functions.text import cleaned
+from martforge.operators.grouping import without_copies
 from martforge.plans.member_mart import PURCHASER, member_mart, reconcile_member_mart
 from martforge.sources.storage import MartStore
 from martforge.sources.tables import read_table
@@ -53,6 +54,11 @@ def build_register(spark: SparkSession, root: str, overwrite: bool = False) -> D
     return register
 
 
+def single_orders(orders: DataFrame, year: int) -> DataFrame:
+    """The orders of ``year``; rows with the same order number are copies and count once."""
+    return without_copies(orders.where(in_years(F.col("order_date"), year)), "order_no")
+
+
 def year_report(mart: DataFrame, orders: DataFrame, year: int = 2020) -> DataFrame:
     """Members, purchasers, orders and spend per gender and city from a mart with one row per member.
 
@@ -82,8 +88,7 @@ def run_retail_year_report(spark: SparkSession, root: str, overwrite: bool = Tru
     """
     year, store = 2020, MartStore.for_source(spark, root)
     register = build_register(spark, root, overwrite)
-    # rows with the same order number are copies
-    orders = read_table(spark, root, "shop_orders").dropDuplicates(["order_no"])
+    orders = single_orders(read_table(spark, root, "shop_orders"), year)
     mart = store.write(member_mart(register, orders, year), f"clean_mart_{year}", overwrite)
     store.write(reconcile_member_mart(mart, register, orders, year), f"clean_mart_{year}_checks", overwrite)
     return year_report(mart, orders, year)

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from martforge.operators.grouping import without_copies
-from martforge.plans import order_history, retail_reports
+from martforge.plans import member_register, order_history, retail_reports
 from martforge.sources.tables import SCHEMAS
 
 DAY = dt.date(2020, 5, 1)
@@ -41,3 +41,10 @@ def test_running_stats_deal_out_first(spark, orders):
     assert not groups_before_dealing(df)
     assert sorted((r.order_no, r.running_count, r.running_sum) for r in df.collect()) == [
         (1, 2, Decimal("10.00")), (1, 2, Decimal("10.00")), (2, 0, None), (3, 1, Decimal("2.00"))]
+
+
+
+def test_year_report_deals_out_first(orders):
+    df = member_register.single_orders(orders, 2020)
+    assert not groups_before_dealing(df)
+    assert sorted(r.order_no for r in df.collect()) == [1, 3]
