@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.money import ratio
 from martforge.functions.text import label
+from martforge.operators.grouping import without_copies
 from martforge.operators.joins import sized_broadcast
 from martforge.sources.tables import DealerTables
 
@@ -23,7 +24,7 @@ def ordered_items(orders: DataFrame, lines: DataFrame, products: DataFrame, item
     catalogue = products.select("prod_cd", item.alias("item")).where("item is not null").dropDuplicates(["prod_cd"])
     items = (lines.select("order_no", "prod_cd").join(sized_broadcast(catalogue), "prod_cd").groupBy("order_no")
              .agg(F.array_sort(F.collect_set("item")).alias("items")))
-    return orders.dropDuplicates(["order_no"]).join(items, "order_no")
+    return without_copies(orders, "order_no").join(items, "order_no")
 
 
 def next_orders(orders: DataFrame, value: str) -> DataFrame:

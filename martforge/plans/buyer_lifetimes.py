@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.money import ratio
+from martforge.operators.grouping import spread_by, without_copies
 from martforge.sources.tables import read_table
 
 #: Shared card for walk-in customers: no single buyer.
@@ -23,7 +24,8 @@ def buyer_lifetimes(orders: DataFrame, quiet_days: int = 365) -> DataFrame:
     day is in the data; only the first lapse counts.  Other buyers are open cases: they
     stayed at least until the last order date of all.
     """
-    days = orders.where("mem_no is not null and order_date is not null").select("mem_no", "order_date").distinct()
+    days = orders.where("mem_no is not null and order_date is not null").select("mem_no", "order_date")
+    days = spread_by(days, "mem_no", "order_date").distinct()
     end = days.agg(F.max("order_date")).scalar()
     following = F.lead("order_date").over(Window.partitionBy("mem_no").orderBy("order_date"))
     lapse = F.date_add("order_date", quiet_days)
@@ -56,7 +58,7 @@ def cohort_value(orders: DataFrame, walk_in_card: int | None = WALK_IN_CARD) ->
     taken = orders.where("mem_no is not null and order_date is not null")
     if walk_in_card is not None:
         taken = taken.where(F.col("mem_no") != walk_in_card)
-    monthly = (taken.dropDuplicates(["order_no"]).groupBy("mem_no", F.trunc("order_date", "month").alias("month"))
+    monthly = (without_copies(taken, "order_no").groupBy("mem_no", F.trunc("order_date", "month").alias("month"))
                .agg(F.sum("sales_amt").alias("amt"))
                .withColumn("cohort_month", F.min("month").over(Window.partitionBy("mem_no"))))
     since = F.months_between("month", "cohort_month").cast("int")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.dates import in_years
+from martforge.operators.grouping import without_copies
 from martforge.operators.sequence import running_aggregates
 from martforge.sources.storage import freeze
 from martforge.sources.tables import read_table
@@ -24,7 +25,7 @@ BANDS = 5
 def buyer_values(orders: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """``recency_days`` before the end of the last year, ``orders`` and ``tot_amt`` per buyer; copies of an order count once."""
     taken = orders.where(in_years(F.col("order_date"), first_year, last_year) & F.col("mem_no").isNotNull())
-    return taken.dropDuplicates(["order_no"]).groupBy("mem_no").agg(
+    return without_copies(taken, "order_no").groupBy("mem_no").agg(
         F.datediff(F.lit(dt.date(last_year, 12, 31)), F.max("order_date")).alias("recency_days"), F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum("sales_amt"), F.lit(0)).cast("decimal(38,2)").alias("tot_amt"))
 

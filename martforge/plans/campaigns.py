@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martforge.functions.dates import in_years
 from martforge.functions.money import growth
 from martforge.functions.text import label
+from martforge.operators.grouping import without_copies
 from martforge.sources.tables import RetailTables
 
 
@@ -21,7 +22,7 @@ def audience_spend(rosters: DataFrame, orders: DataFrame, base_year: int = 2020,
     audience = rosters.select(label(F.col("tag")).alias("tag"), "mem_no").distinct()
     dated = orders.where(in_years(F.col("order_date"), base_year) | in_years(F.col("order_date"), next_year))
     sides = {"base": in_years(F.col("order_date"), base_year), "next": in_years(F.col("order_date"), next_year)}
-    per_buyer = dated.where("mem_no is not null").dropDuplicates(["order_no"]).groupBy("mem_no").agg(
+    per_buyer = without_copies(dated.where("mem_no is not null"), "order_no").groupBy("mem_no").agg(
         *[F.sum(F.when(of, F.col("sales_amt"))).alias(f"_amt_{side}") for side, of in sides.items()],
         *[F.max(of).alias(f"_bought_{side}") for side, of in sides.items()])
     sums = audience.join(per_buyer, "mem_no", "left").groupBy("tag").agg(

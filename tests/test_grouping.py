@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from martforge.operators.grouping import without_copies
-from martforge.plans import member_register, order_history, retail_reports
+from martforge.plans import member_register, order_forecast, order_history, retail_reports
 from martforge.sources.tables import SCHEMAS
 
 DAY = dt.date(2020, 5, 1)
@@ -43,6 +43,11 @@ def test_running_stats_deal_out_first(spark, orders):
         (1, 2, Decimal("10.00")), (1, 2, Decimal("10.00")), (2, 0, None), (3, 1, Decimal("2.00"))]
 
 
+def test_monthly_orders_deal_out_first(orders):
+    df = order_forecast.monthly_orders(orders, 2019, 2021)
+    assert not groups_before_dealing(df)
+    assert sorted((r.shop_code, r.n) for r in df.collect()) == [(30, 1), (31, 1)]
+
 
 def test_year_report_deals_out_first(orders):
     df = member_register.single_orders(orders, 2020)
