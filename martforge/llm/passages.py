@@ -49,12 +49,17 @@ def shared_run(least: int) -> int:
     return -(-(least - differing) // (differing // (WIDTH - 1) + 1))
 
 
-def passage_keys(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of a text with ``least`` shingles or more, and their places.
+def passage_keys(values: np.ndarray, least: int, bounds: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the texts with ``least`` shingles or more, and their places in ``values``.
 
-    A key is the hash of a third of a shared run.  Of all thirds that start in one run the
-    smallest hash is taken, so texts with a common run have a common key in it.
+    ``bounds`` has the range of each text, if there are several.  A key is the hash of a
+    third of a shared run.  Of all thirds that start in one run the smallest hash is taken,
+    so texts with a common run have a common key in it.
     """
+    bounds = np.array([0, len(values)]) if bounds is None else bounds
+    sizes = np.diff(bounds)
+    if not (sizes >= least).any():
+        return np.zeros(0, _U), np.zeros(0, np.int64)
     run = shared_run(least)
     part = max(1, run // 3)
     starts = np.arange(len(values) - part + 1)
@@ -64,6 +69,9 @@ def passage_keys(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray
         step = min(span, run - part + 1 - span)
         low = np.minimum(low[:-step], low[step:])
         span += step
+    # runs that reach into the next text are none
+    ends = np.repeat(np.where(sizes >= least, bounds[1:], 0), sizes)[:len(low)]
+    low = low[np.arange(len(low)) + run <= ends]
     places = (low[np.concatenate([[True], low[1:] != low[:-1]])] & _PLACE).astype(np.int64)
     return hashes[places], places
 
@@ -108,16 +116,11 @@ def _keys(docs: DataFrame, least: int) -> DataFrame:
             nodes = batch.column(0).to_numpy()
             for first, raw, offsets in pieces(batch.column(1)):
                 values, bounds = shingles(find_words(raw, offsets), WIDTH)
-                long = np.flatnonzero(np.diff(bounds) >= least)
-                if not len(long):
-                    continue
-                found = [passage_keys(values[bounds[i]:bounds[i + 1]], least) for i in long]
-                sizes = [len(keys) for keys, _ in found]
+                keys, places = passage_keys(values, least, bounds)
+                rows = np.searchsorted(bounds, places, "right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([keys for keys, _ in found]).view(np.int64)),
-                     pa.array(np.repeat(nodes[first + long], sizes)),
-                     pa.array(np.concatenate([places for _, places in found]).astype(np.int32))],
-                    names=["key", "node", "place"])
+                    [pa.array(keys.view(np.int64)), pa.array(nodes[first + rows]),
+                     pa.array((places - bounds[rows]).astype(np.int32))], names=["key", "node", "place"])
 
     return _nodes(docs).mapInArrow(run, "key long, node long, place int")
 
@@ -247,11 +250,10 @@ def _changed_pairs(members: DataFrame, passages: DataFrame, texts: DataFrame, le
 
     differing = least // 9
     words = freeze(_runs(members, texts, every).distinct(), "passage-shingles")
-    common = words.groupBy("content").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    alone = words.groupBy("content").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low = high").select(
+        "content", F.lit(1).alias("alone"))
     ahead = Window.partitionBy("node").orderBy("start").rangeBetween(0, least - 2)
-    in_common = words.join(common, "content", "left_semi").select("node", "start").unionByName(
-        words.join(common, "content", "left_anti").select("node", "start").withColumn("alone", F.lit(1)), allowMissingColumns=True)
-    likely = in_common.withColumn("lone", F.count("alone").over(ahead)).where(
+    likely = words.join(alone, "content", "left").withColumn("lone", F.count("alone").over(ahead)).where(
         F.col("lone") <= differing + differing // (WIDTH - 1))
     distinct = passages.groupBy("content").agg(F.min(F.struct("node", "start")).alias("first")).select("first.*")
     chosen = distinct.join(likely, ["node", "start"], "left_semi").withColumnRenamed("start", "place")
@@ -310,8 +312,9 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
         return run_hashes(values, starts, starts + least), starts
 
     equal = freeze(_runs(members, texts, whole).distinct(), "whole-passages")
-    changed = _compare(_changed_pairs(members, equal, texts, least), texts, least)
-    found = found.unionByName(changed).drop("places").unionByName(_equal_passages(equal, least)).distinct()
+    pairs = freeze(_changed_pairs(members, equal, texts, least), "changed-pairs")
+    found = freeze(found.unionByName(_compare(pairs, texts, least)).drop("places").unionByName(
+        _equal_passages(equal, least)).distinct(), "all-passages")
 
     ids = docs.select(F.xxhash64("doc_id", "text").alias("node"), "doc_id").join(
         found.select("node").union(found.select("other")).distinct(), "node", "left_semi").distinct()

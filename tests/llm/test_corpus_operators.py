@@ -211,6 +211,16 @@ def test_every_changed_passage_has_a_common_key():
         assert set(passages.passage_keys(text, 46)[0]) & set(passages.passage_keys(changed, 46)[0])
 
 
+def test_texts_in_a_row_have_the_keys_of_each():
+    rng = np.random.default_rng(4)
+    bounds = np.cumsum([0, 60, 0, 45, 46, 300, 3])
+    values = rng.integers(0, 1 << 62, bounds[-1]).astype(np.uint64)
+    keys, places = passages.passage_keys(values, 46, bounds)
+    each = [(a, *passages.passage_keys(values[a:b], 46)) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    assert keys.tolist() == [key for _, own, _ in each for key in own.tolist()]
+    assert places.tolist() == [a + place for a, _, own in each for place in own.tolist()]
+
+
 def test_a_changed_word_leaves_a_common_run_wherever_it_stands():
     text = np.random.default_rng(2).integers(0, 1 << 16, 46).astype(np.uint64)
     starts = np.arange(passages.gap_step(41))

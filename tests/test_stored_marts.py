@@ -1,14 +1,16 @@
 """Stored marts: write once, refuse silent replacement, read back equal; the
 dealer study stores the mart once and every result equals its own job."""
 
+import time
 from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from martforge.plans import buyer_profiles, case_study, dealer_mart, member_mart, product_growth, purchase_cycle
 from martforge.plans import retention, value_tiers
-from martforge.sources.storage import MartExistsError, MartStore
+from martforge.sources.storage import SHUFFLE_CLEANUP_CONF, MartExistsError, MartStore, freeze
 from martforge.sources.tables import DealerTables
 from tests.compare import data_dir, diff
 from tests.rows import dealer
@@ -45,6 +47,20 @@ def test_snapshot_is_released(spark, scratch):
     store.release("never_made")
 
 
+def test_frozen_tables_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before, setting = shuffled(), spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
+    frozen = freeze(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count())
+    end = time.time() + 10
+    while shuffled() - before and time.time() < end:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert frozen.count() == 7 and spark.conf.get(SHUFFLE_CLEANUP_CONF, None) == setting
+
+
 def test_member_mart_round_trip(spark):
     root = data_dir("odd")
     stored = member_mart.run_member_mart_build(spark, root)
