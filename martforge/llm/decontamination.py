@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.operators.joins import sized_broadcast
+from martforge.sources.storage import freeze
 
 #: Word positions that each seed compares.
 SEEDS = ((0, 1, 3, 6, 8), (0, 2, 3, 7, 8))
@@ -21,6 +22,8 @@ SPAN = 9
 STRETCH, LEAST_EQUAL = 20, 16
 #: Largest number of benchmark hashes that are broadcast (about 40 bytes each); more are shuffled.
 BROADCAST_HASHES = 1_000_000
+#: Largest number of documents whose ids are broadcast to find their texts; more are shuffled with all texts.
+BROADCAST_DOCUMENTS = 1_000_000
 
 
 def _words(text: Column) -> Column:
@@ -95,12 +98,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float = 0.5
             item_hits = item_hits.unionByName(_whole_hits(short.where(F.size("words") == length), "item_id", "item_place", [length]))
         text_hits = text_hits.unionByName(_whole_hits(texts, "doc_id", "place", lengths))
     seeds = sized_broadcast(item_hits.distinct(), BROADCAST_HASHES)
-    offsets = (text_hits.join(seeds, "seed")
-               .groupBy("doc_id", "item_id").agg(F.collect_set(F.col("place") - F.col("item_place")).alias("offsets")))
+    offsets = freeze(text_hits.join(seeds, "seed").groupBy("doc_id", "item_id").agg(
+        F.collect_set(F.col("place") - F.col("item_place")).alias("offsets")), "offsets")
+    met = texts.join(sized_broadcast(offsets.select("doc_id").distinct(), BROADCAST_DOCUMENTS), "doc_id", "left_semi")
     # the words of an item that equal the document's words at any of the offsets
     matched = F.size(F.filter(F.sequence(F.lit(0), F.size("item") - 1), lambda i: F.exists(
         "offsets", lambda offset: F.when(i + offset >= 0, F.get("words", i + offset)) == F.get("item", i))))
-    found = (offsets.join(items.withColumnRenamed("words", "item"), "item_id").join(texts, "doc_id")
+    found = (offsets.join(items.withColumnRenamed("words", "item"), "item_id").join(met, "doc_id")
              .select("doc_id", "item_id", F.size("item").cast("long").alias("item_words"),
                      (matched / F.size("item")).alias("overlap"), "offsets", "words", "item"))
     return (found.where((F.col("overlap") >= least_overlap) | F.exists("offsets", _quoted)).groupBy("doc_id", "item_id")
@@ -109,5 +113,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float = 0.5
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, least_overlap: float = 0.5) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item; rows without doc_id stay."""
-    leaks = find_leaks(docs, benchmark, least_overlap).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    leaks = freeze(find_leaks(docs, benchmark, least_overlap).select("doc_id").distinct(), "leaks")
+    return docs.join(sized_broadcast(leaks, BROADCAST_DOCUMENTS), "doc_id", "left_anti").select(*docs.columns)

@@ -99,6 +99,19 @@ def test_leaks_survive_replaced_words(spark):
     assert sorted(row.doc_id for row in decontamination.drop_leaking(table, benchmark).collect()) == [3, 4]
 
 
+def test_texts_stay_in_place_while_leaks_are_dropped(spark):
+    item = prose(4, 40)
+    table, benchmark = docs(spark, [(1, item), (2, prose(5, 60))]), spark.createDataFrame([(7, item)], "item_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = decontamination.drop_leaking(table, benchmark)
+        assert [row.doc_id for row in kept.collect()] == [2]
+        assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_quoted_parts_and_short_items_are_leaks(spark):
     long, part = prose(30, 500), prose(31, 59)
     quotes = [" ".join(long.split()[150:350]), " ".join(part.split()[20:45]), "so Two, Words here", "two other words", "Two words"]
